@@ -559,3 +559,38 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at the logged stages of one re-rank-then-learn round."""
     t = _load(spark, tables_dir)
     return jobs.stage_counts(t, CFG)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_ingest_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table after streaming the whole add-to-cart log through ingest."""
+    from slateflow.sources.tables import table_path
+    from slateflow.streaming import common, ingest
+    t = _load(spark, tables_dir)
+    folder = new_state_dir(spark, "stream_ingest_clicks")
+    common.run_to_end(ingest.start(spark, table_path(tables_dir, "add_to_cart_data"),
+                                   t.rankings, t.catalog, folder))
+    return ingest.clean_table(spark, folder)
+
+
+def stream_learn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product models after streaming every click through incremental learning."""
+    from slateflow.sources.tables import table_path
+    from slateflow.streaming import common, learn
+    t = _load(spark, tables_dir)
+    folder = new_state_dir(spark, "stream_learn_models")
+    common.run_to_end(learn.start(spark, table_path(tables_dir, "add_to_cart_data"),
+                                  t.rankings, t.users, t.models, folder, CFG))
+    return learn.current_models(spark, folder, t.models).select("productCode", "A_I", "b_i")
+
+
+def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily click metrics maintained by a stream over the add-to-cart log."""
+    from slateflow.sources.tables import table_path
+    from slateflow.streaming import common, metrics
+    t = _load(spark, tables_dir)
+    folder = new_state_dir(spark, "stream_daily_metrics")
+    common.run_to_end(metrics.start(spark, table_path(tables_dir, "add_to_cart_data"),
+                                    _stored_positions(t), folder))
+    return metrics.current_metrics(spark, folder)

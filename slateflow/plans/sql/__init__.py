@@ -11,7 +11,8 @@ from importlib import resources
 
 
 def load_sql() -> dict[str, str]:
-    out = {}
+    from slateflow.plans.sql.model_oracles import ORACLES
+    out = dict(ORACLES)
     for f in resources.files(__package__).iterdir():
         if f.name.endswith(".sql"):
             out[f.name[:-4]] = f.read_text()
