@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 
 def distinct_events(clicks: DataFrame) -> DataFrame:
-    """One row per ``event_id``; re-deliveries are exact copies of one event."""
-    return clicks.dropDuplicates(["event_id"])
+    """One row per ``event_id``.
+
+    Re-deliveries are exact copies of one event, so a distinct over whole
+    rows equals a de-duplication by ``event_id``; it runs as a hash
+    aggregation, and a projection placed on top is pushed beneath it.
+    """
+    return clicks.distinct()
 
 
 def creditable(events: DataFrame) -> DataFrame:
