@@ -1,81 +1,98 @@
-"""Small dense linear algebra as native Spark column expressions.
+"""Small dense linear algebra as Spark SQL expressions.
 
 Matrices are ``array<array<double>>`` in row-major order and vectors are
-``array<double>``. Everything here is an expression on one row, evaluated in
-the JVM: per-model work (the inverse) uses higher-order array functions,
-per-candidate work (dot products, quadratic forms) is unrolled into plain
-arithmetic on indexed elements so it compiles into whole-stage code.
+``array<double>``. Every function here returns the text of one SQL
+expression over its arguments (themselves SQL text: a column name or an
+expression); wrap the result in ``F.expr``. Parsing one text is one call
+into the JVM, where building the same tree from ``Column`` objects costs a
+call per arithmetic node, which dominates planning for the unrolled forms.
+
+Per-model work (the inverse) uses higher-order array functions; per-candidate
+work (dot products, quadratic forms) is unrolled into plain arithmetic on
+indexed elements so it compiles into whole-stage code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import itertools
 
+_names = itertools.count()
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a lambda on a Column)."""
-    return F.get(F.transform(F.array(value), body), 0)
 
+def _var(prefix: str = "v") -> str:
+    """A fresh lambda variable name, so nested expressions never shadow one another."""
+    return f"_{prefix}{next(_names)}"
 
-def vector_ok(v: Column | str, d: int) -> Column:
+
+def _at(arr: str, i) -> str:
+    return f"get({arr}, {i})"
+
+
+def _cell(m: str, i, j) -> str:
+    return f"get(get({m}, {i}), {j})"
+
+
+def let(value: str, body) -> str:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of the variable name)."""
+    v = _var("let")
+    return f"get(transform(array({value}), {v} -> {body(v)}), 0)"
+
+
+def vector_ok(v: str, d: int) -> str:
     """True when ``v`` holds exactly ``d`` non-null values (false, never null)."""
-    v = F.col(v) if isinstance(v, str) else v
-    return F.coalesce(
-        (F.size(v) == d) & F.forall(v, lambda x: x.isNotNull()), F.lit(False))
+    x = _var()
+    return f"coalesce(size({v}) = {d} AND forall({v}, {x} -> {x} IS NOT NULL), false)"
 
 
-def matrix_ok(m: Column | str, d: int) -> Column:
+def matrix_ok(m: str, d: int) -> str:
     """True when ``m`` is ``d`` rows of ``d`` non-null cells (false, never null)."""
-    m = F.col(m) if isinstance(m, str) else m
-    return F.coalesce(
-        (F.size(m) == d) & F.forall(
-            m, lambda r: r.isNotNull() & (F.size(r) == d) & F.forall(r, lambda x: x.isNotNull())),
-        F.lit(False))
+    r, x = _var("r"), _var()
+    return (f"coalesce(size({m}) = {d} AND forall({m}, {r} -> {r} IS NOT NULL "
+            f"AND size({r}) = {d} AND forall({r}, {x} -> {x} IS NOT NULL)), false)")
 
 
-def is_symmetric(m: Column | str, d: int) -> Column:
+def is_symmetric(m: str, d: int) -> str:
     """Every cell equals its mirror; meaningful only when ``matrix_ok``."""
-    m = F.col(m) if isinstance(m, str) else m
-    return F.forall(
-        F.sequence(F.lit(0), F.lit(d - 1)),
-        lambda i: F.forall(F.sequence(F.lit(0), F.lit(d - 1)),
-                           lambda j: F.get(F.get(m, i), j) == F.get(F.get(m, j), i)))
+    i, j = _var("i"), _var("j")
+    return (f"forall(sequence(0, {d - 1}), {i} -> forall(sequence(0, {d - 1}), "
+            f"{j} -> {_cell(m, i, j)} = {_cell(m, j, i)}))")
 
 
-def identity(d: int) -> Column:
-    return F.array(*[F.array(*[F.lit(1.0 if i == j else 0.0) for j in range(d)])
-                     for i in range(d)])
+def identity(d: int) -> str:
+    rows = ["array(" + ", ".join("1D" if i == j else "0D" for j in range(d)) + ")"
+            for i in range(d)]
+    return "array(" + ", ".join(rows) + ")"
 
 
-def zeros(d: int) -> Column:
-    return F.array(*[F.lit(0.0) for _ in range(d)])
+def zeros(d: int) -> str:
+    return "array(" + ", ".join("0D" for _ in range(d)) + ")"
 
 
-def _gj_step(acc: Column, k: Column, d: int) -> Column:
+def _gj_step(acc: str, k: str, d: int) -> str:
     """One Gauss-Jordan step with partial pivoting on the augmented ``[A | I]``."""
-    m = acc.getField("m")
-    det = acc.getField("det")
+    m, det = f"{acc}.m", f"{acc}.det"
+    r = _var("r")
     # Pivot: the row at or below k with the largest |m[r][k]|.
-    pivot_row = F.array_max(F.transform(
-        F.sequence(k, F.lit(d - 1)),
-        lambda r: F.struct(F.abs(F.get(F.get(m, r), k)).alias("a"), r.alias("r")),
-    )).getField("r")
-
-    def after_swap(p: Column) -> Column:
-        swapped = F.transform(
-            m, lambda row, i: F.when(i == k, F.get(m, p)).when(i == p, F.get(m, k)).otherwise(row))
-
-        def eliminate(s: Column) -> Column:
-            piv = F.get(F.get(s, k), k)
-            new_det = det * piv * F.when(p == k, F.lit(1.0)).otherwise(F.lit(-1.0))
-            row_k = F.transform(F.get(s, k), lambda v: F.try_divide(v, piv))
-
-            def reduce_rows(rk: Column) -> Column:
-                reduced = F.transform(
-                    s, lambda row, i: F.when(i == k, rk).otherwise(
-                        F.zip_with(row, rk, lambda a, b: a - F.get(row, k) * b)))
-                return F.struct(reduced.alias("m"), new_det.alias("det"))
+    pivot_row = (f"array_max(transform(sequence({k}, {d - 1}), "
+                 f"{r} -> named_struct('a', abs({_cell(m, r, k)}), 'r', {r}))).r")
+
+    def after_swap(p: str) -> str:
+        row, i = _var("row"), _var("i")
+        swapped = (f"transform({m}, ({row}, {i}) -> CASE WHEN {i} = {k} THEN {_at(m, p)} "
+                   f"WHEN {i} = {p} THEN {_at(m, k)} ELSE {row} END)")
+
+        def eliminate(s: str) -> str:
+            piv = _cell(s, k, k)
+            new_det = f"{det} * {piv} * CASE WHEN {p} = {k} THEN 1D ELSE -1D END"
+            v = _var()
+            row_k = f"transform({_at(s, k)}, {v} -> try_divide({v}, {piv}))"
+
+            def reduce_rows(rk: str) -> str:
+                row2, i2, a, b = _var("row"), _var("i"), _var("a"), _var("b")
+                reduced = (f"transform({s}, ({row2}, {i2}) -> CASE WHEN {i2} = {k} THEN {rk} "
+                           f"ELSE zip_with({row2}, {rk}, ({a}, {b}) -> "
+                           f"{a} - {_at(row2, k)} * {b}) END)")
+                return f"named_struct('m', {reduced}, 'det', {new_det})"
 
             return let(row_k, reduce_rows)
 
@@ -84,93 +101,97 @@ def _gj_step(acc: Column, k: Column, d: int) -> Column:
     return let(pivot_row, after_swap)
 
 
-def inverse_and_det(a: Column | str, d: int) -> Column:
+def inverse_and_det(a: str, d: int) -> str:
     """``struct(inv, det)`` of a d x d matrix by Gauss-Jordan elimination.
 
     Partial pivoting keeps the elimination stable for any invertible input.
     A singular matrix gives ``det`` 0 (or null) and an unusable ``inv``; the
     caller decides usability from ``det``. The input must be ``matrix_ok``.
     """
-    a = F.col(a) if isinstance(a, str) else a
-    augmented = F.transform(
-        a, lambda row, i: F.concat(row, F.transform(
-            F.sequence(F.lit(0), F.lit(d - 1)),
-            lambda j: F.when(i == j, F.lit(1.0)).otherwise(F.lit(0.0)))))
-    init = F.struct(augmented.alias("m"), F.lit(1.0).alias("det"))
-    done = F.aggregate(F.sequence(F.lit(0), F.lit(d - 1)), init,
-                       lambda acc, k: _gj_step(acc, k, d))
-    inv = F.transform(done.getField("m"), lambda row: F.slice(row, d + 1, d))
-    return F.struct(inv.alias("inv"), done.getField("det").alias("det"))
-
-
-def mat_vec(m: Column, v: Column) -> Column:
+    row, i, j = _var("row"), _var("i"), _var("j")
+    augmented = (f"transform({a}, ({row}, {i}) -> concat({row}, transform(sequence(0, {d - 1}), "
+                 f"{j} -> IF({i} = {j}, 1D, 0D))))")
+    acc, k = _var("acc"), _var("k")
+    done = (f"aggregate(sequence(0, {d - 1}), named_struct('m', {augmented}, 'det', 1D), "
+            f"({acc}, {k}) -> {_gj_step(acc, k, d)})")
+
+    def split(g: str) -> str:
+        r = _var("r")
+        inv = f"transform({g}.m, {r} -> slice({r}, {d + 1}, {d}))"
+        return f"named_struct('inv', {inv}, 'det', {g}.det)"
+
+    return let(done, split)
+
+
+def mat_vec(m: str, v: str) -> str:
     """``m @ v`` for an array matrix and array vector."""
-    return F.transform(m, lambda row: F.aggregate(
-        F.zip_with(row, v, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x))
+    row, a, b, s, x = _var("row"), _var("a"), _var("b"), _var("s"), _var()
+    return (f"transform({m}, {row} -> aggregate(zip_with({row}, {v}, ({a}, {b}) -> {a} * {b}), "
+            f"0D, ({s}, {x}) -> {s} + {x}))")
 
 
-def dot_unrolled(a: Column, b: Column, d: int) -> Column:
+def dot_unrolled(a: str, b: str, d: int) -> str:
     """``a . b`` written out term by term (compiles to plain arithmetic)."""
-    terms = [F.get(a, i) * F.get(b, i) for i in range(d)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+    return "(" + " + ".join(f"{_at(a, i)} * {_at(b, i)}" for i in range(d)) + ")"
 
 
-def quad_form_unrolled(x: Column, m: Column, d: int) -> Column:
+def quad_form_unrolled(x: str, m: str, d: int) -> str:
     """``x' m x`` written out term by term, row by row of ``m``."""
-    out = None
+    terms = []
     for i in range(d):
-        row = F.get(m, i)
-        inner = F.get(row, 0) * F.get(x, 0)
-        for j in range(1, d):
-            inner = inner + F.get(row, j) * F.get(x, j)
-        term = F.get(x, i) * inner
-        out = term if out is None else out + term
-    return out
+        inner = " + ".join(f"{_cell(m, i, j)} * {_at(x, j)}" for j in range(d))
+        terms.append(f"{_at(x, i)} * ({inner})")
+    return "(" + " + ".join(terms) + ")"
 
 
-def euclidean_norm(v: Column) -> Column:
-    return F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
+def euclidean_norm(v: str) -> str:
+    s, x = _var("s"), _var()
+    return f"sqrt(aggregate({v}, 0D, ({s}, {x}) -> {s} + {x} * {x}))"
 
 
-def euclidean_distance(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)),
-                              F.lit(0.0), lambda s, x: s + x))
+def euclidean_distance(a: str, b: str) -> str:
+    x, y, s, z = _var(), _var("y"), _var("s"), _var("z")
+    return (f"sqrt(aggregate(zip_with({a}, {b}, ({x}, {y}) -> ({x} - {y}) * ({x} - {y})), "
+            f"0D, ({s}, {z}) -> {s} + {z}))")
 
 
-def round_matrix(m: Column, decimals: int) -> Column:
-    return F.transform(m, lambda r: F.transform(r, lambda v: F.round(v, decimals)))
+def round_matrix(m: str, decimals: int) -> str:
+    r, v = _var("r"), _var()
+    return f"transform({m}, {r} -> transform({r}, {v} -> round({v}, {decimals})))"
 
 
-def round_vector(v: Column, decimals: int) -> Column:
-    return F.transform(v, lambda x: F.round(x, decimals))
+def round_vector(v: str, decimals: int) -> str:
+    x = _var()
+    return f"transform({v}, {x} -> round({x}, {decimals}))"
 
 
-def add_matrices(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda ra, rb: F.zip_with(ra, rb, lambda x, y: x + y))
+def add_matrices(a: str, b: str) -> str:
+    ra, rb, x, y = _var("ra"), _var("rb"), _var(), _var("y")
+    return f"zip_with({a}, {b}, ({ra}, {rb}) -> zip_with({ra}, {rb}, ({x}, {y}) -> {x} + {y}))"
 
 
-def add_vectors(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
+def add_vectors(a: str, b: str) -> str:
+    x, y = _var(), _var("y")
+    return f"zip_with({a}, {b}, ({x}, {y}) -> {x} + {y})"
 
 
-def outer(x: Column, w: Column | float = 1.0) -> Column:
+def outer(x: str, w: str = "1D") -> str:
     """``w * x x'``."""
-    w = w if isinstance(w, Column) else F.lit(w)
-    return F.transform(x, lambda xi: F.transform(x, lambda xj: w * xi * xj))
+    xi, xj = _var("xi"), _var("xj")
+    return f"transform({x}, {xi} -> transform({x}, {xj} -> ({w}) * {xi} * {xj}))"
 
 
-def scale(v: Column, w: Column) -> Column:
-    return F.transform(v, lambda x: w * x)
+def scale(v: str, w: str) -> str:
+    x = _var()
+    return f"transform({v}, {x} -> ({w}) * {x})"
 
 
-def flatten_cells(m: Column) -> Column:
+def flatten_cells(m: str) -> str:
     """``array<struct<i, j, value>>`` with 1-based indices, for publishing cells."""
-    return F.flatten(F.transform(m, lambda row, i: F.transform(
-        row, lambda v, j: F.struct((i + 1).cast("int").alias("i"),
-                                   (j + 1).cast("int").alias("j"), v.alias("value")))))
+    row, i, v, j = _var("row"), _var("i"), _var(), _var("j")
+    return (f"flatten(transform({m}, ({row}, {i}) -> transform({row}, ({v}, {j}) -> "
+            f"named_struct('i', CAST({i} + 1 AS INT), 'j', CAST({j} + 1 AS INT), "
+            f"'value', {v}))))")
 
 
 def upper_pairs(d: int) -> list[tuple[int, int]]:
@@ -178,7 +199,8 @@ def upper_pairs(d: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(d) for j in range(i, d)]
 
 
-def symmetric_from_upper(cells: dict[tuple[int, int], Column], d: int) -> Column:
-    """Build a full symmetric matrix from its upper-triangle cell columns."""
-    return F.array(*[
-        F.array(*[cells[(min(i, j), max(i, j))] for j in range(d)]) for i in range(d)])
+def symmetric_from_upper(cells: dict[tuple[int, int], str], d: int) -> str:
+    """Build a full symmetric matrix from its upper-triangle cell expressions."""
+    rows = ["array(" + ", ".join(cells[(min(i, j), max(i, j))] for j in range(d)) + ")"
+            for i in range(d)]
+    return "array(" + ", ".join(rows) + ")"

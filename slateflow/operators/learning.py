@@ -22,7 +22,7 @@ def learnable_models(models: DataFrame, cfg: BanditConfig) -> DataFrame:
     """The product side of learning: features and whether A and b can be updated."""
     return models.select(
         "productCode", *cfg.product_features,
-        (L.matrix_ok("A_I", cfg.d) & L.vector_ok("b_i", cfg.d)).alias("updatable"))
+        F.expr(f"{L.matrix_ok('A_I', cfg.d)} AND {L.vector_ok('b_i', cfg.d)}").alias("updatable"))
 
 
 def usable_observations(entries: DataFrame, users: DataFrame, models: DataFrame,
@@ -40,20 +40,20 @@ def sufficient_stats(observations: DataFrame, cfg: BanditConfig,
     can be stored and applied to models later.
     """
     d = cfg.d
-    x = F.col("features")
-    w = F.col(weight).cast("double")
-    r = F.col(reward).cast("double")
+    w = f"CAST({weight} AS DOUBLE)"
+    r = f"CAST({reward} AS DOUBLE)"
     aggs: list[Column] = [F.sum(weight).cast("bigint").alias("observations"),
                           F.sum(reward).cast("bigint").alias("rewards")]
     for i, j in L.upper_pairs(d):
-        aggs.append(F.sum(w * F.get(x, i) * F.get(x, j)).alias(f"xx_{i}_{j}"))
+        aggs.append(F.expr(f"sum({w} * get(features, {i}) * get(features, {j}))")
+                    .alias(f"xx_{i}_{j}"))
     for i in range(d):
-        aggs.append(F.sum(r * F.get(x, i)).alias(f"rx_{i}"))
+        aggs.append(F.expr(f"sum({r} * get(features, {i}))").alias(f"rx_{i}"))
     g = observations.groupBy("productCode").agg(*aggs)
-    xx = L.symmetric_from_upper({(i, j): F.col(f"xx_{i}_{j}") for i, j in L.upper_pairs(d)}, d)
-    rx = F.array(*[F.col(f"rx_{i}") for i in range(d)])
+    xx = L.symmetric_from_upper({(i, j): f"xx_{i}_{j}" for i, j in L.upper_pairs(d)}, d)
+    rx = "array(" + ", ".join(f"rx_{i}" for i in range(d)) + ")"
     return g.select("productCode", "observations", "rewards",
-                    xx.alias("xx"), rx.alias("rx"))
+                    F.expr(xx).alias("xx"), F.expr(rx).alias("rx"))
 
 
 def add_stats(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -61,13 +61,13 @@ def add_stats(a: DataFrame, b: DataFrame) -> DataFrame:
     j = a.alias("a").join(b.alias("b"), "productCode", "full_outer")
 
     def plus(name: str, adder):
-        ca, cb = F.col(f"a.{name}"), F.col(f"b.{name}")
-        return (F.when(ca.isNull(), cb).when(cb.isNull(), ca).otherwise(adder(ca, cb))
-                .alias(name))
+        ca, cb = f"a.{name}", f"b.{name}"
+        return F.expr(f"CASE WHEN {ca} IS NULL THEN {cb} WHEN {cb} IS NULL THEN {ca} "
+                      f"ELSE {adder(ca, cb)} END").alias(name)
 
     return j.select("productCode",
-                    plus("observations", lambda x, y: x + y),
-                    plus("rewards", lambda x, y: x + y),
+                    plus("observations", lambda x, y: f"{x} + {y}"),
+                    plus("rewards", lambda x, y: f"{x} + {y}"),
                     plus("xx", L.add_matrices), plus("rx", L.add_vectors))
 
 
@@ -81,12 +81,12 @@ def apply_stats(models: DataFrame, stats: DataFrame, cfg: BanditConfig) -> DataF
     dec = cfg.model_decimals
     s = stats.select("productCode", "xx", "rx")
     j = models.join(s, "productCode", "left")
-    upd = L.matrix_ok("A_I", cfg.d) & L.vector_ok("b_i", cfg.d) & F.col("xx").isNotNull()
-    a_new = F.when(upd, L.add_matrices(F.col("A_I"), F.col("xx"))).otherwise(F.col("A_I"))
-    b_new = F.when(upd, L.add_vectors(F.col("b_i"), F.col("rx"))).otherwise(F.col("b_i"))
+    upd = f"{L.matrix_ok('A_I', cfg.d)} AND {L.vector_ok('b_i', cfg.d)} AND xx IS NOT NULL"
+    a_new = f"CASE WHEN {upd} THEN {L.add_matrices('A_I', 'xx')} ELSE A_I END"
+    b_new = f"CASE WHEN {upd} THEN {L.add_vectors('b_i', 'rx')} ELSE b_i END"
     return j.select("productCode", *cfg.product_features,
-                    L.round_matrix(a_new, dec).alias("A_I"),
-                    L.round_vector(b_new, dec).alias("b_i"))
+                    F.expr(L.round_matrix(a_new, dec)).alias("A_I"),
+                    F.expr(L.round_vector(b_new, dec)).alias("b_i"))
 
 
 def last_observation_models(models: DataFrame, observations: DataFrame,
@@ -101,11 +101,11 @@ def last_observation_models(models: DataFrame, observations: DataFrame,
     latest = observations.groupBy("productCode").agg(
         F.max_by(F.struct("features", "last_reward"), "last_event").alias("_o"))
     j = models.join(latest, "productCode", "left")
-    upd = L.matrix_ok("A_I", cfg.d) & L.vector_ok("b_i", cfg.d) & F.col("_o").isNotNull()
-    x = F.col("_o.features")
-    r = F.col("_o.last_reward").cast("double")
-    a_new = F.when(upd, L.add_matrices(F.col("A_I"), L.outer(x))).otherwise(F.col("A_I"))
-    b_new = F.when(upd, L.add_vectors(F.col("b_i"), L.scale(x, r))).otherwise(F.col("b_i"))
+    upd = f"{L.matrix_ok('A_I', cfg.d)} AND {L.vector_ok('b_i', cfg.d)} AND _o IS NOT NULL"
+    x = "_o.features"
+    r = "CAST(_o.last_reward AS DOUBLE)"
+    a_new = f"CASE WHEN {upd} THEN {L.add_matrices('A_I', L.outer(x))} ELSE A_I END"
+    b_new = f"CASE WHEN {upd} THEN {L.add_vectors('b_i', L.scale(x, r))} ELSE b_i END"
     return j.select("productCode", *cfg.product_features,
-                    L.round_matrix(a_new, dec).alias("A_I"),
-                    L.round_vector(b_new, dec).alias("b_i"))
+                    F.expr(L.round_matrix(a_new, dec)).alias("A_I"),
+                    F.expr(L.round_vector(b_new, dec)).alias("b_i"))

@@ -23,11 +23,11 @@ def model_checks(models: DataFrame, cfg: BanditConfig) -> DataFrame:
     """
     d = cfg.d
     with_flags = models.withColumns({
-        "a_ok": L.matrix_ok("A_I", d),
-        "b_ok": L.vector_ok("b_i", d),
+        "a_ok": F.expr(L.matrix_ok("A_I", d)),
+        "b_ok": F.expr(L.vector_ok("b_i", d)),
     })
     solved = with_flags.withColumn(
-        "_gj", F.when(F.col("a_ok"), L.inverse_and_det("A_I", d)))
+        "_gj", F.when(F.col("a_ok"), F.expr(L.inverse_and_det("A_I", d))))
     ok = F.coalesce(F.abs(F.col("_gj.det")) > cfg.singular_tolerance, F.lit(False))
     out = solved.withColumns({
         "invertible": F.col("a_ok") & ok,
@@ -37,8 +37,8 @@ def model_checks(models: DataFrame, cfg: BanditConfig) -> DataFrame:
         "A_inv", F.when(F.col("invertible"), F.col("_gj.inv")))
     out = out.withColumn(
         "theta",
-        F.when(F.col("model_ok"), L.mat_vec(F.col("A_inv"), F.col("b_i")))
-        .otherwise(L.zeros(d)))
+        F.when(F.col("model_ok"), F.expr(L.mat_vec("A_inv", "b_i")))
+        .otherwise(F.expr(L.zeros(d))))
     return out.drop("_gj")
 
 
@@ -50,11 +50,11 @@ def prepare_models(models: DataFrame, cfg: BanditConfig) -> DataFrame:
 
 def context_vector(cfg: BanditConfig) -> Column:
     """``x``: the user features, then the product features."""
-    return F.array(*[F.col(c).cast("double") for c in cfg.features])
+    return F.expr("array(" + ", ".join(f"CAST({c} AS DOUBLE)" for c in cfg.features) + ")")
 
 
-def complete(x: Column) -> Column:
-    return F.forall(x, lambda v: v.isNotNull())
+def complete(x: str) -> Column:
+    return F.expr(f"forall({x}, v -> v IS NOT NULL)")
 
 
 def attach_context(candidates: DataFrame, users: DataFrame, models: DataFrame,
@@ -69,12 +69,12 @@ def attach_context(candidates: DataFrame, users: DataFrame, models: DataFrame,
     out = (candidates.join(u, "customerId", "left")
            .join(models, "productCode", "left"))
     return out.withColumn("features", context_vector(cfg)).withColumn(
-        "complete", complete(F.col("features")))
+        "complete", complete("features"))
 
 
 def spread(cfg: BanditConfig) -> Column:
     """``sqrt(x' A^-1 x)``, the exploration width before scaling by alpha."""
-    return F.sqrt(L.quad_form_unrolled(F.col("features"), F.col("A_inv"), cfg.d))
+    return F.expr(f"sqrt({L.quad_form_unrolled('features', 'A_inv', cfg.d)})")
 
 
 def score(df: DataFrame, cfg: BanditConfig, alpha: float | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def score(df: DataFrame, cfg: BanditConfig, alpha: float | None = None) -> DataF
     alpha = cfg.alpha if alpha is None else alpha
     present = F.col("model_ok").isNotNull() & F.col("complete")
     usable = present & F.col("model_ok")
-    raw = L.dot_unrolled(F.col("theta"), F.col("features"), cfg.d)
+    raw = F.expr(L.dot_unrolled("theta", "features", cfg.d))
     unc = F.lit(float(alpha)) * spread(cfg)
     out = df.withColumns({
         "raw_score": F.when(usable, raw).when(present, F.lit(0.0)),

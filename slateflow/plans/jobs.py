@@ -193,9 +193,10 @@ def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
         reranked_users=(ranked.agg(F.count_distinct("customerId")), "bigint"),
     )
     metrics = M.single_row(**{k: parts[k] for k in ROUND_METRIC_ORDER})
-    state.write_table(metrics, f"{folder}/metrics")
+    metrics = state.write_table(metrics, f"{folder}/metrics")
     state.commit(spark, folder)
-    return {n: state.read_table(spark, f"{folder}/{n}") for n in names}
+    return {"pairs": pairs, "ranked": ranked, "rankings": new_rankings, "stats": stats,
+            "models": new_models, "metrics": metrics}
 
 
 # ---------------------------------------------------------------- model seeding
@@ -204,7 +205,8 @@ def cold_models(catalog: DataFrame, cfg: BanditConfig = DEFAULT_CONFIG) -> DataF
     """A new model (identity A, zero b) for every catalog product."""
     from slateflow.functions import linalg as L
     return catalog.select("productCode", *cfg.product_features,
-                          L.identity(cfg.d).alias("A_I"), L.zeros(cfg.d).alias("b_i"))
+                          F.expr(L.identity(cfg.d)).alias("A_I"),
+                          F.expr(L.zeros(cfg.d)).alias("b_i"))
 
 
 def seed_models(models: DataFrame, catalog: DataFrame,

@@ -126,7 +126,7 @@ def product_theta(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_inverse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inverse of every invertible model as flat (i, j, value) cells."""
     c = SC.model_checks(_load(spark, tables_dir).models, CFG).where(F.col("invertible"))
-    return c.select("productCode", F.explode(L.flatten_cells(F.col("A_inv"))).alias("c")
+    return c.select("productCode", F.explode(F.expr(L.flatten_cells("A_inv"))).alias("c")
                     ).select("productCode", "c.i", "c.j", "c.value")
 
 
@@ -271,7 +271,7 @@ def _updated_models(t: Tables) -> DataFrame:
 def gram_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of the accumulated A of every product with an observation."""
     m = _updated_models(_load(spark, tables_dir))
-    return m.select("productCode", F.explode(L.flatten_cells(F.col("A_I"))).alias("c")
+    return m.select("productCode", F.explode(F.expr(L.flatten_cells("A_I"))).alias("c")
                     ).select("productCode", "c.i", "c.j", "c.value")
 
 
@@ -287,8 +287,8 @@ def model_sufficient_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _stored_learning(_load(spark, tables_dir)).stats
     dec = CFG.model_decimals
     return s.select("productCode", "observations", "rewards",
-                    L.round_matrix(F.col("xx"), dec).alias("xx"),
-                    L.round_vector(F.col("rx"), dec).alias("rx"))
+                    F.expr(L.round_matrix("xx", dec)).alias("xx"),
+                    F.expr(L.round_vector("rx", dec)).alias("rx"))
 
 
 def observation_model_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,17 +297,16 @@ def observation_model_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     m = FB.locate_events(FB.creditable(_events(t)), _stored_positions(t))
     rows = FB.cascade_rows(m, S.explode_rankings(t.rankings))
     models = t.models.select("productCode", *CFG.product_features, "A_I", "b_i",
-                             (L.matrix_ok("A_I", CFG.d) & L.vector_ok("b_i", CFG.d)
-                              ).alias("updatable"))
+                             F.expr(f"{L.matrix_ok('A_I', CFG.d)} AND "
+                                    f"{L.vector_ok('b_i', CFG.d)}").alias("updatable"))
     obs = SC.attach_context(rows, t.users, models, CFG).where(
         F.col("complete") & F.coalesce(F.col("updatable"), F.lit(False)))
-    x = F.col("features")
     dec = CFG.model_decimals
     return obs.select(
         "event_id", "position", "productCode",
-        L.round_matrix(L.add_matrices(F.col("A_I"), L.outer(x)), dec).alias("A_new"),
-        L.round_vector(L.add_vectors(F.col("b_i"), L.scale(x, F.col("reward").cast("double"))),
-                       dec).alias("b_new"))
+        F.expr(L.round_matrix(L.add_matrices("A_I", L.outer("features")), dec)).alias("A_new"),
+        F.expr(L.round_vector(L.add_vectors(
+            "b_i", L.scale("features", "CAST(reward AS DOUBLE)")), dec)).alias("b_new"))
 
 
 def theta_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,8 +319,7 @@ def theta_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "productCode", F.col("theta").alias("theta_after"))
     j = (learned.stats.select("productCode").join(before, "productCode")
          .join(after, "productCode"))
-    return j.withColumn("drift", L.euclidean_distance(F.col("theta_before"),
-                                                      F.col("theta_after")))
+    return j.withColumn("drift", F.expr(L.euclidean_distance("theta_before", "theta_after")))
 
 
 def init_models(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMMIT = "_committed"
+COMMIT = "_COMMITTED"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -27,9 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing a partial earlier attempt) and read it back."""
+    """Write ``df`` as Parquet (replacing a partial earlier attempt) and read it back.
+
+    The read-back takes the schema of ``df``, so no job is spent inferring it.
+    """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -37,10 +40,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/{COMMIT}/_SUCCESS")
+    return exists(spark, f"{folder}/{COMMIT}")
 
 
 def commit(spark: SparkSession, folder: str) -> None:
-    """Mark ``folder`` complete; written last, after every table of the folder."""
-    spark.createDataFrame([(1,)], "committed int").coalesce(1).write.mode(
-        "overwrite").parquet(f"{folder}/{COMMIT}")
+    """Mark ``folder`` complete; written last, after every table of the folder.
+
+    The marker is an empty file created through the file system client, so
+    committing costs no Spark job.
+    """
+    fs, p = _fs_path(spark, f"{folder}/{COMMIT}")
+    fs.create(p, True).close()
