@@ -592,3 +592,24 @@ def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     common.run_to_end(metrics.start(spark, table_path(tables_dir, "add_to_cart_data"),
                                     _stored_positions(t), folder))
     return metrics.current_metrics(spark, folder)
+
+
+def stream_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of every committed round after streaming the whole log through rounds.
+
+    Each micro-batch is a re-rank-then-learn round on the state the batch
+    before committed; one row per round with its batch id.
+    """
+    from slateflow.sources.tables import table_path
+    from slateflow.streaming import common
+    from slateflow.streaming import rounds as stream_rounds_job
+    t = _load(spark, tables_dir)
+    folder = new_state_dir(spark, "stream_rounds")
+    common.run_to_end(stream_rounds_job.start(
+        spark, table_path(tables_dir, "add_to_cart_data"), t.rankings, t.users, t.models,
+        folder, CFG))
+    metrics = stream_rounds_job.round_metrics(spark, folder)
+    if metrics is None:
+        from slateflow.plans import rounds
+        return rounds.empty_metrics(spark, "batch_id bigint")
+    return metrics
