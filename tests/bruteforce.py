@@ -7,6 +7,7 @@ full sort of every slate.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import math
 from collections import defaultdict
@@ -204,10 +205,126 @@ def holdout_auc(w: World, start: dt.datetime) -> tuple:
     if not pos or not neg:
         return len(scored), len(pos), None
     neg_sorted = sorted(neg)
-    import bisect
     wins = 0.0
     for s in pos:
         lo = bisect.bisect_left(neg_sorted, s)
         hi = bisect.bisect_right(neg_sorted, s)
         wins += lo + 0.5 * (hi - lo)
     return len(scored), len(pos), wins / (len(pos) * len(neg))
+
+
+def ranked_entries(w: World, models: dict, customers, alpha: float = 1.0) -> list[tuple]:
+    """(customer, old_position, new_position, product, ucb) for each entry of the slates."""
+    out = []
+    for c in customers:
+        slate = w.slates.get(c)
+        if not slate:
+            continue
+        scored = [(pos, p, score(w, models, c, p, alpha)[2]) for pos, p in slate.items()]
+        scored.sort(key=lambda t: (t[2] is None, 0 if t[2] is None else -round(t[2], 9), t[0]))
+        out.extend((c, pos, i, p, u) for i, (pos, p, u) in enumerate(scored, start=1))
+    return out
+
+
+def _mean(values):
+    return sum(values) / len(values) if values else None
+
+
+def click_moves(w: World, entries) -> list[tuple]:
+    """(item, old_position, new_position) per distinct click matched in both slates."""
+    new_first = {}
+    for c, _, new, p, _ in entries:
+        if p is not None:
+            new_first[(c, p)] = min(new, new_first.get((c, p), new))
+    out = []
+    for e in w.events:
+        u, item = e["user_id"], e["item_id"]
+        slate = w.slates.get(u) or {}
+        if u is None or item is None or (u, item) not in new_first:
+            continue
+        old = [k for k, p in slate.items() if p == item]
+        if old:
+            out.append((item, min(old), new_first[(u, item)]))
+    return out
+
+
+def move_metrics(w: World) -> dict:
+    entries = ranked_entries(w, w.models, active(w))
+    moves = click_moves(w, entries)
+    return {
+        "avg_improvement": _mean([o - n for _, o, n in moves]),
+        "improved_products": len({i for i, o, n in moves if n < o}),
+        "avg_rank_change": _mean([abs(o - n) for _, o, n, _, _ in entries]),
+    }
+
+
+def slate_changes(w: World) -> list[tuple]:
+    by_customer = defaultdict(list)
+    for c, old, new, _, _ in ranked_entries(w, w.models, active(w)):
+        by_customer[c].append((old, new))
+    out = []
+    for c, pairs in by_customer.items():
+        pairs.sort()
+        n = len(pairs)
+        news = [new for _, new in pairs]
+        moved = sum(1 for rank, new in enumerate(news, start=1) if rank != new)
+        conc = disc = 0
+        for i in range(n):
+            for j in range(i + 1, n):
+                if news[i] < news[j]:
+                    conc += 1
+                else:
+                    disc += 1
+        tau = (conc - disc) / (n * (n - 1) / 2) if n >= 2 else None
+        out.append((c, n, moved, news[0] != 1, tau))
+    return out
+
+
+def catalog_coverage(w: World, catalog_rows: int, k: int = 5) -> tuple:
+    top = [p for _, _, new, p, _ in ranked_entries(w, w.models, list(w.slates)) if new <= k]
+    counts = defaultdict(int)
+    for p in top:
+        if p is not None:
+            counts[p] += 1
+    shown = len(counts)
+    return (catalog_rows, shown, shown / catalog_rows if catalog_rows else None,
+            max(counts.values()) / len(top) if counts else None)
+
+
+def alpha_sweep(w: World, alphas) -> list[tuple]:
+    def orders(alpha):
+        res = defaultdict(list)
+        for c, old, new, p, u in ranked_entries(w, w.models, list(w.slates), alpha):
+            res[c].append((new, old, u))
+        return {c: sorted(v) for c, v in res.items()}
+
+    base = orders(1.0)
+    out = []
+    for a in alphas:
+        o = orders(a)
+        changed = sum(1 for c in o if [x[1] for x in o[c]] != [x[1] for x in base[c]])
+        diffs = [abs(old - new) for v in o.values() for new, old, _ in v]
+        top_unscored = sum(1 for v in o.values() if v[0][2] is None)
+        out.append((float(a), changed, _mean(diffs), top_unscored))
+    return out
+
+
+def run_round(w: World) -> tuple:
+    """The eleven metrics of one round: re-rank active customers, learn on the new slates."""
+    entries = ranked_entries(w, w.models, active(w))
+    new_slates = defaultdict(dict)
+    for c, _, new, p, _ in entries:
+        new_slates[c][new] = p
+    obs = observations(w, w.events, new_slates, w.models)
+    positions = []
+    for e in w.events:
+        u, item = e["user_id"], e["item_id"]
+        hits = [k for k, p in new_slates.get(u, {}).items() if item is not None and p == item]
+        if u is not None and hits:
+            positions.append(min(hits))
+    mm = move_metrics(w)
+    rewards = sum(r for _, _, _, r in obs)
+    return (100.0 * rewards / len(obs) if obs else None, _mean(positions),
+            mm["avg_improvement"], mm["improved_products"], mm["avg_rank_change"],
+            len({p for _, p, _, _ in obs}), len(obs), int(rewards),
+            len(w.users), len(w.models), len(new_slates))

@@ -166,3 +166,33 @@ def test_holdout_click_auc(spark, tables):
     got, _ = spark_rows(Q.holdout_click_auc(spark, tables))
     want = B.holdout_auc(w, Q.HOLDOUT_START)
     assert_same_rows(got, [want], tol=1e-9)
+
+
+def test_click_move_metrics(spark, tables):
+    want = B.move_metrics(B.World(tables))
+    for query, column in [("rank_improvement", "avg_improvement"),
+                          ("improved_products", "improved_products"),
+                          ("avg_rank_change", "avg_rank_change")]:
+        got, _ = spark_rows(getattr(Q, query)(spark, tables))
+        assert_same_rows(got, [(want[column],)], tol=1e-9)
+
+
+def test_slate_change_stats(spark, tables):
+    got, _ = spark_rows(Q.slate_change_stats(spark, tables))
+    assert_same_rows(got, B.slate_changes(B.World(tables)), tol=1e-9)
+
+
+def test_catalog_coverage(spark, tables):
+    catalog = pq.read_metadata(f"{tables}/product_features.parquet").num_rows
+    got, _ = spark_rows(Q.catalog_coverage(spark, tables))
+    assert_same_rows(got, [B.catalog_coverage(B.World(tables), catalog)], tol=1e-9)
+
+
+def test_alpha_sweep(spark, tables):
+    got, _ = spark_rows(Q.alpha_sweep(spark, tables))
+    assert_same_rows(got, B.alpha_sweep(B.World(tables), Q.ALPHAS), tol=1e-9)
+
+
+def test_run_round(spark, tables):
+    got, _ = spark_rows(Q.run_round(spark, tables))
+    assert_same_rows(got, [B.run_round(B.World(tables))], tol=1e-9)
