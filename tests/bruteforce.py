@@ -140,15 +140,13 @@ def observations(w: World, events, slates, models):
     return out
 
 
-def learn(w: World, events=None, last: bool = False) -> dict:
-    """The model table after the summed (or last-observation) update."""
-    events = w.events if events is None else events
-    obs = observations(w, events, w.slates, w.models)
+def apply_observations(models: dict, obs, last: bool = False) -> dict:
+    """Models after adding the observations (or each product's latest one)."""
     chosen = defaultdict(list)
     for eid, p, x, r in obs:
         chosen[p].append((eid, x, r))
     new = {}
-    for p, m in w.models.items():
+    for p, m in models.items():
         if p not in chosen:
             new[p] = m
             continue
@@ -163,6 +161,12 @@ def learn(w: World, events=None, last: bool = False) -> dict:
     return new
 
 
+def learn(w: World, events=None, last: bool = False) -> dict:
+    """The model table after the summed (or last-observation) update."""
+    events = w.events if events is None else events
+    return apply_observations(w.models, observations(w, events, w.slates, w.models), last)
+
+
 def updated_products(w: World) -> set:
     return {p for _, p, _, _ in observations(w, w.events, w.slates, w.models)}
 
@@ -213,11 +217,13 @@ def holdout_auc(w: World, start: dt.datetime) -> tuple:
     return len(scored), len(pos), wins / (len(pos) * len(neg))
 
 
-def ranked_entries(w: World, models: dict, customers, alpha: float = 1.0) -> list[tuple]:
+def ranked_entries(w: World, models: dict, customers, alpha: float = 1.0,
+                   slates: dict | None = None) -> list[tuple]:
     """(customer, old_position, new_position, product, ucb) for each entry of the slates."""
+    slates = w.slates if slates is None else slates
     out = []
     for c in customers:
-        slate = w.slates.get(c)
+        slate = slates.get(c)
         if not slate:
             continue
         scored = [(pos, p, score(w, models, c, p, alpha)[2]) for pos, p in slate.items()]
@@ -230,16 +236,18 @@ def _mean(values):
     return sum(values) / len(values) if values else None
 
 
-def click_moves(w: World, entries) -> list[tuple]:
+def click_moves(w: World, entries, events=None, slates=None) -> list[tuple]:
     """(item, old_position, new_position) per distinct click matched in both slates."""
+    events = w.events if events is None else events
+    slates = w.slates if slates is None else slates
     new_first = {}
     for c, _, new, p, _ in entries:
         if p is not None:
             new_first[(c, p)] = min(new, new_first.get((c, p), new))
     out = []
-    for e in w.events:
+    for e in events:
         u, item = e["user_id"], e["item_id"]
-        slate = w.slates.get(u) or {}
+        slate = slates.get(u) or {}
         if u is None or item is None or (u, item) not in new_first:
             continue
         old = [k for k, p in slate.items() if p == item]
@@ -309,22 +317,42 @@ def alpha_sweep(w: World, alphas) -> list[tuple]:
     return out
 
 
-def run_round(w: World) -> tuple:
-    """The eleven metrics of one round: re-rank active customers, learn on the new slates."""
-    entries = ranked_entries(w, w.models, active(w))
-    new_slates = defaultdict(dict)
+def round_step(w: World, slates: dict, models: dict, events) -> tuple:
+    """One re-rank-then-learn round: (eleven metrics, new slates, new models)."""
+    customers = sorted({e["user_id"] for e in events if e["user_id"] is not None})
+    entries = ranked_entries(w, models, customers, slates=slates)
+    reranked = defaultdict(dict)
     for c, _, new, p, _ in entries:
-        new_slates[c][new] = p
-    obs = observations(w, w.events, new_slates, w.models)
+        reranked[c][new] = p
+    obs = observations(w, events, reranked, models)
     positions = []
-    for e in w.events:
+    for e in events:
         u, item = e["user_id"], e["item_id"]
-        hits = [k for k, p in new_slates.get(u, {}).items() if item is not None and p == item]
+        hits = [k for k, p in reranked.get(u, {}).items() if item is not None and p == item]
         if u is not None and hits:
             positions.append(min(hits))
-    mm = move_metrics(w)
+    moves = click_moves(w, entries, events, slates)
     rewards = sum(r for _, _, _, r in obs)
-    return (100.0 * rewards / len(obs) if obs else None, _mean(positions),
-            mm["avg_improvement"], mm["improved_products"], mm["avg_rank_change"],
-            len({p for _, p, _, _ in obs}), len(obs), int(rewards),
-            len(w.users), len(w.models), len(new_slates))
+    metrics = (100.0 * rewards / len(obs) if obs else None, _mean(positions),
+               _mean([o - n for _, o, n in moves]), len({i for i, o, n in moves if n < o}),
+               _mean([abs(o - n) for _, o, n, _, _ in entries]),
+               len({p for _, p, _, _ in obs}), len(obs), int(rewards),
+               len(w.users), len(models), len(reranked))
+    return metrics, {**slates, **reranked}, apply_observations(models, obs)
+
+
+def run_round(w: World) -> tuple:
+    """The eleven metrics of one round over all clicks."""
+    return round_step(w, w.slates, w.models, w.events)[0]
+
+
+def rounds_daily(w: World) -> list[tuple]:
+    """(round_date, eleven metrics) per UTC arrival day, state carried forward."""
+    by_day = defaultdict(list)
+    for e in w.events:
+        by_day[e["received_time"].astimezone(dt.timezone.utc).date()].append(e)
+    slates, models, out = w.slates, w.models, []
+    for day in sorted(by_day):
+        metrics, slates, models = round_step(w, slates, models, by_day[day])
+        out.append((day,) + metrics)
+    return out

@@ -196,3 +196,19 @@ def test_alpha_sweep(spark, tables):
 def test_run_round(spark, tables):
     got, _ = spark_rows(Q.run_round(spark, tables))
     assert_same_rows(got, [B.run_round(B.World(tables))], tol=1e-9)
+
+
+def test_run_rounds_daily_and_rerun(spark, tmp_path):
+    from slateflow.config import DEFAULT_CONFIG
+    from slateflow.plans import rounds
+    from slateflow.sources.tables import Tables
+
+    (tmp_path / "tables").mkdir()
+    tables = build_tables(tmp_path / "tables")
+    t = Tables.load(spark, tables)
+    folder = str(tmp_path / "rounds")
+    got, _ = spark_rows(rounds.run_rounds_daily(spark, folder, t, DEFAULT_CONFIG))
+    want = B.rounds_daily(B.World(tables))
+    assert_same_rows(got, want, tol=1e-9)
+    again, _ = spark_rows(rounds.run_rounds_daily(spark, folder, t, DEFAULT_CONFIG))
+    assert_same_rows(again, got, tol=0.0)
