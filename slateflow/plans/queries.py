@@ -200,9 +200,11 @@ def learn_then_rerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's events numbered 1..n in arrival (event_id) order."""
-    e = _events(_load(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    t = _load(spark, tables_dir)
+    e = _events(t).where(F.col("user_id").isNotNull())
     seq = sequence_within_groups(e.select("event_id", "user_id", "item_id"),
-                                 "user_id", "event_id", "click_sequence", CFG.order_buckets)
+                                 "user_id", "event_id", "click_sequence", CFG.order_buckets,
+                                 bounds_from=t.clicks.select("event_id"))
     return seq.select("event_id", F.col("user_id").alias("customerId"),
                       F.col("item_id").alias("productCode"), "click_sequence")
 
