@@ -81,7 +81,7 @@ def score(df: DataFrame, cfg: BanditConfig, alpha: float | None = None) -> DataF
     """Add ``raw_score``, ``uncertainty``, ``ucb_score`` and per-row ``model_ok``.
 
     Null when the model row is missing or x is incomplete; 0 for a model that
-    cannot score (singular or misshapen), as the reference falls back.
+    cannot score (singular or misshapen), the neutral fallback score.
     """
     alpha = cfg.alpha if alpha is None else alpha
     present = F.col("model_ok").isNotNull() & F.col("complete")

@@ -133,8 +133,8 @@ def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
               attribution: str = "reranked") -> dict[str, DataFrame]:
     """One round, written to ``folder`` and committed; returns the committed tables.
 
-    ``attribution="reranked"`` follows the reference order: re-rank the
-    active customers, then learn from the clicks against the new slates.
+    ``attribution="reranked"`` re-ranks the active customers, then learns
+    from the clicks against the new slates.
     ``"served"`` credits clicks to the stored slates the customers saw,
     learns, and then re-ranks with the new models. ``events`` must already
     be de-duplicated. Every intermediate that is used twice is written to
@@ -313,7 +313,7 @@ def holdout_auc(t, cfg: BanditConfig, holdout_start) -> DataFrame:
 
 
 def stage_counts(t, cfg: BanditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Row counts at the stages of one re-rank-then-learn round (reference order)."""
+    """Row counts at the stages of one re-rank-then-learn round."""
     events = FB.distinct_events(t.clicks)
     active = S.active_users(events)
     active_slates = S.restrict_to_active(t.rankings, active)

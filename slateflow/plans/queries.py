@@ -533,7 +533,7 @@ def approx_top_clicked_products(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- rounds
 
 def run_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One committed round in the reference order; returns its metrics."""
+    """One committed round: re-rank active customers, then learn; returns its metrics."""
     t = _load(spark, tables_dir)
     out = jobs.run_round(spark, new_state_dir(spark, "run_round"), t.rankings, t.users,
                          t.models, _events(t), CFG, attribution="reranked")
