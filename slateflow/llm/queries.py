@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateflow.llm import decontaminate as D
 from slateflow.llm.exact_dedup import exact_duplicates
+from slateflow.llm.simhash import near_duplicates
 from slateflow.llm.storage import read_table
+from slateflow.llm.token_planes import tokenize
+from slateflow.llm.url_filter import filter_urls
+from slateflow.llm.warc_zip import archive_pages, read_archives
+from slateflow.session import new_state_dir
+
+#: Sites and sections that an editor has accepted or rejected.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+#: The pages carry no crawl time, so their records get this one.
+ARCHIVE_DATE = "1970-01-01T00:00:00Z"
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def deduplicate_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,3 +40,25 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.size("items").cast("bigint").alias("n_items"),
                         D.items_digest(F.col("items")).alias("items_sha256"),
                         "contaminated", "spans")
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate class of every document."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to crawl every page's URL."""
+    return filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def archive_and_read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in the web archives written from the pages."""
+    archives = archive_pages(read_table(spark, tables_dir, "pages"),
+                             new_state_dir(spark, "archives"), ARCHIVE_DATE)
+    return read_archives(archives)
+
+
+def write_and_read_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids lie in the files written from the documents."""
+    return tokenize(read_table(spark, tables_dir, "documents"), default_tokenizer())
