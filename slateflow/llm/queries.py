@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from slateflow.llm import decontaminate as D
 from slateflow.llm.exact_dedup import exact_duplicates
+from slateflow.llm.line_quality import THRESHOLD, held_out, quality_score, train
+from slateflow.llm.lm_scoring import score_texts
+from slateflow.llm.mixing import mix_sources
 from slateflow.llm.simhash import near_duplicates
 from slateflow.llm.storage import read_table
 from slateflow.llm.token_planes import tokenize
@@ -62,3 +65,23 @@ def archive_and_read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_and_read_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's token ids lie in the files written from the documents."""
     return tokenize(read_table(spark, tables_dir, "documents"), default_tokenizer())
+
+
+def mix_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document goes in a mix that repeats no source more than twice."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    return mixed.select("doc.doc_id", "source", "n_tokens", "pass", "block", "place")
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    return score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = train(docs, labels.where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
