@@ -54,3 +54,12 @@ def map_arrays(path: str) -> dict[str, np.ndarray]:
     contents = json.loads(data[8:8 + n_head].to_pybytes())
     start = -(-(n_head + 8) // 64) * 64
     return {name: np.frombuffer(data, kind, n, start + at) for name, (kind, n, at) in contents.items()}
+
+
+def replace_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays to exactly ``path``, so that a repeated task leaves the same file."""
+    folder, _, name = path.rpartition("/")
+    written, out = create(folder, name, ".new")
+    write_arrays(out, arrays)
+    store, local = fs.FileSystem.from_uri(written)
+    store.move(local, fs.FileSystem.from_uri(path)[1])

@@ -14,6 +14,7 @@ from slateflow.llm.lm_scoring import score_texts
 from slateflow.llm.mixing import mix_sources
 from slateflow.llm.simhash import near_duplicates
 from slateflow.llm.storage import read_table
+from slateflow.llm.suffix_dedup import remove_repeats
 from slateflow.llm.token_planes import tokenize
 from slateflow.llm.url_filter import filter_urls
 from slateflow.llm.warc_zip import archive_pages, read_archives
@@ -85,3 +86,8 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occurred before."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"))
