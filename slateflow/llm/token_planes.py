@@ -17,6 +17,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ END_ID = 2
 FOOTER = struct.Struct("<QQI4s")
 MAGIC = b"TPL1"
 #: Words whose ids a task remembers, and text it splits at a time.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 SLICE_BYTES = 8 << 20
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("start", "<u8"), ("n_tokens", "<u8")])
 
@@ -150,11 +151,11 @@ class PlaneReader:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space between words.
+    """Encodes texts with a lower-case tokenizer that drops white space between words.
 
-    Such a tokenizer never joins characters across a space, so the ids of a text
-    are those of its space-separated pieces, and each distinct piece is encoded
-    once.
+    Such a tokenizer never joins characters across a space, nor a letter with a
+    full stop or comma. So the ids of a text are those of its pieces between these
+    places, and each distinct piece is encoded once.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -162,12 +163,19 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def pieces(self, texts: pa.Array) -> pa.Array:
+        """Lists of pieces, some of them empty."""
+        if not any(pc.any(pc.match_substring(texts, s, ignore_case=True)).as_py() for s in self.special):
+            texts = pc.ascii_lower(texts)  # which would turn other text into special tokens
+        texts = pc.replace_substring_regex(texts, r"([A-Za-z0-9])([.,])", r"\1 \2")
+        return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """``(lengths, ids)`` of all texts, each with ``end_id`` at its end."""
-        texts = pc.fill_null(texts, "")
-        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        pieces = self.pieces(pc.fill_null(texts, ""))
         n_pieces = pc.list_value_length(pieces).to_numpy().astype(np.int64)
         coded = pc.dictionary_encode(pc.list_flatten(pieces))
         distinct = coded.dictionary.to_pylist()
@@ -189,6 +197,12 @@ class WordEncoder:
         return np.diff(doc_end, prepend=0) + 1, np.insert(ids, doc_end, end_id).astype(np.uint32)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its known words from task to task."""
+    return WordEncoder(tokenizer_file)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts with about ``most`` bytes of ``column`` (or one row) each."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
@@ -218,7 +232,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_col:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         path, out = create(folder, f"part-{part:06d}", ".ids")
-        writer, encoder = PlaneWriter(out, planes), WordEncoder(tokenizer_file)
+        writer, encoder = PlaneWriter(out, planes), word_encoder(tokenizer_file)
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
                 ids = pc.fill_null(rows["doc_id"], np.iinfo(np.int64).min).to_numpy()
