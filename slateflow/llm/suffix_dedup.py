@@ -41,7 +41,10 @@ LENGTH, CORE = 100, 64
 #: Bytes before and after an anchor that strings with it can reach.
 REACH = LENGTH - CORE
 BLOCK_BYTES = 8 << 20
-SHARD_ENTRIES, SHARD_STRINGS = 1 << 20, 1 << 15
+#: Text whose anchors one shard counts, and strings that one shard merges.
+SHARD_BYTES, SHARD_STRINGS = 16 << 20, 1 << 13
+#: Bytes that are hashed at a time, to stay in the processor's cache.
+STRETCH = 1 << 16
 #: An anchor in more blocks than this is looked up string by string.
 COMMON_BLOCKS = 2000
 # Bytes that UTF-8 never uses: beyond a document's ends, and in place of an anchor.
@@ -78,20 +81,26 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of all anchors; ``ends`` are the documents' ends in ``data``."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = piece_hashes(data)
-    least = sliding(hashes, REACH + 1, np.minimum)
-    whole = np.zeros(len(data) + 1, np.int32)  # where a string fits into its document
+    whole = np.zeros(len(data) + 1, np.int8)  # changes where strings begin or cease to fit into a document
     starts = np.concatenate(([0], ends[:-1]))
     fits = ends - starts >= LENGTH
     np.add.at(whole, starts[fits], 1)
     np.add.at(whole, ends[fits] - LENGTH + 1, -1)
-    least[np.cumsum(whole)[:len(least)] == 0] = 0
-    edge = np.zeros(REACH, np.uint64)
-    chosen = sliding(np.concatenate((edge, least, edge)), REACH + 1, np.maximum)
-    places = np.flatnonzero(chosen == hashes)
-    return places, hashes[places]
+    whole = np.cumsum(whole, dtype=np.int8) == 0
+    parts = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for first in range(0, len(data) - CORE + 1, STRETCH):
+        last = min(first + STRETCH, len(data) - CORE + 1)
+        low, high = max(0, first - REACH), min(last + REACH, len(data) - CORE + 1)
+        hashes = piece_hashes(data[low:high + CORE - 1])
+        if len(hashes) <= REACH:
+            break
+        least = sliding(hashes, REACH + 1, np.minimum)
+        least[whole[low:low + len(least)]] = 0
+        edge = np.zeros(REACH, np.uint64)
+        chosen = sliding(np.concatenate((edge, least, edge)), REACH + 1, np.maximum)
+        places = np.flatnonzero(chosen[first - low:last - low] == hashes[first - low:last - low])
+        parts.append((first + places, hashes[first - low + places]))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def surroundings(data: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -117,7 +126,7 @@ def row_hashes(rows: np.ndarray, seed: np.ndarray) -> np.ndarray:
 
 
 def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
-    """Store ``docs(doc_id, text)`` in blocks; returns ``(path, n_anchors)``."""
+    """Store ``docs(doc_id, text)`` in blocks; returns ``(path, n_bytes)``."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, compress = TaskContext.get().partitionId(), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
@@ -130,10 +139,9 @@ def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
                 write_arrays(out, {
                     "doc_id": pc.fill_null(ids, np.iinfo(np.int64).max).to_numpy(), "ends": ends,
                     "no_id": none.to_numpy(zero_copy_only=False), "text": np.frombuffer(compress(data), np.uint8)})
-                anchors = len(find_anchors(np.frombuffer(data, np.uint8), ends)[0]) if len(data) else 0
-                yield pa.RecordBatch.from_pydict({"path": [path], "n_anchors": [anchors]})
+                yield pa.RecordBatch.from_pydict({"path": [path], "n_bytes": [len(data)]})
 
-    return stored(docs.mapInArrow(write, "path string, n_anchors bigint"), "passage-blocks")
+    return stored(docs.mapInArrow(write, "path string, n_bytes bigint"), "passage-blocks")
 
 
 def read_block(path: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -343,9 +351,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     folder = new_state_dir(docs.sparkSession, "passages")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     blocks = write_blocks(rows, folder)
-    n_blocks, n_anchors = (x or 0 for x in blocks.agg(F.count("*"), F.sum("n_anchors")).first())
+    n_blocks, n_bytes = (x or 0 for x in blocks.agg(F.count("*"), F.sum("n_bytes")).first())
     blocks = blocks.select("path").repartition(max(1, n_blocks))
-    n_shards = 1 + n_anchors // SHARD_ENTRIES
+    n_shards = 1 + n_bytes // SHARD_BYTES
 
     seen = answer(ask(blocks, lambda b: ask_for_anchors(b, n_shards), ["anchor", "twice"]), count_blocks, "anchors")
     known = answer(ask(spread(seen), lambda b: ask_for_surroundings(b, n_shards), ["anchor", "kind", "doc_id", "at"]),
