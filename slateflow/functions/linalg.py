@@ -68,8 +68,16 @@ def zeros(d: int) -> str:
     return "array(" + ", ".join("0D" for _ in range(d)) + ")"
 
 
+#: A pivot below this share of the matrix's largest cell is rounding noise.
+PIVOT_NOISE = 1e-14
+
+
 def _gj_step(acc: str, k: str, d: int) -> str:
-    """One Gauss-Jordan step with partial pivoting on the augmented ``[A | I]``."""
+    """One Gauss-Jordan step with partial pivoting on the augmented ``[A | I]``.
+
+    A pivot that is only rounding noise counts as 0. Otherwise the determinant
+    of a singular matrix would grow with its cells until it passed for a real one.
+    """
     m, det = f"{acc}.m", f"{acc}.det"
     r = _var("r")
     # Pivot: the row at or below k with the largest |m[r][k]|.
@@ -83,7 +91,9 @@ def _gj_step(acc: str, k: str, d: int) -> str:
 
         def eliminate(s: str) -> str:
             piv = _cell(s, k, k)
-            new_det = f"{det} * {piv} * CASE WHEN {p} = {k} THEN 1D ELSE -1D END"
+            noise = f"abs({piv}) <= {PIVOT_NOISE}D * {acc}.largest"
+            sign = f"CASE WHEN {noise} THEN 0D WHEN {p} = {k} THEN 1D ELSE -1D END"
+            new_det = f"{det} * {piv} * {sign}"
             v = _var()
             row_k = f"transform({_at(s, k)}, {v} -> try_divide({v}, {piv}))"
 
@@ -92,7 +102,7 @@ def _gj_step(acc: str, k: str, d: int) -> str:
                 reduced = (f"transform({s}, ({row2}, {i2}) -> CASE WHEN {i2} = {k} THEN {rk} "
                            f"ELSE zip_with({row2}, {rk}, ({a}, {b}) -> "
                            f"{a} - {_at(row2, k)} * {b}) END)")
-                return f"named_struct('m', {reduced}, 'det', {new_det})"
+                return f"named_struct('m', {reduced}, 'det', {new_det}, 'largest', {acc}.largest)"
 
             return let(row_k, reduce_rows)
 
@@ -105,14 +115,16 @@ def inverse_and_det(a: str, d: int) -> str:
     """``struct(inv, det)`` of a d x d matrix by Gauss-Jordan elimination.
 
     Partial pivoting keeps the elimination stable for any invertible input.
-    A singular matrix gives ``det`` 0 (or null) and an unusable ``inv``; the
-    caller decides usability from ``det``. The input must be ``matrix_ok``.
+    A matrix that is singular up to rounding gives ``det`` 0 (or null) and an
+    unusable ``inv``; the caller decides usability from ``det``. The input must be ``matrix_ok``.
     """
     row, i, j = _var("row"), _var("i"), _var("j")
     augmented = (f"transform({a}, ({row}, {i}) -> concat({row}, transform(sequence(0, {d - 1}), "
                  f"{j} -> IF({i} = {j}, 1D, 0D))))")
-    acc, k = _var("acc"), _var("k")
-    done = (f"aggregate(sequence(0, {d - 1}), named_struct('m', {augmented}, 'det', 1D), "
+    acc, k, x = _var("acc"), _var("k"), _var()
+    largest = f"array_max(transform(flatten({a}), {x} -> abs({x})))"
+    done = (f"aggregate(sequence(0, {d - 1}), "
+            f"named_struct('m', {augmented}, 'det', 1D, 'largest', {largest}), "
             f"({acc}, {k}) -> {_gj_step(acc, k, d)})")
 
     def split(g: str) -> str:
@@ -135,18 +147,24 @@ def dot_unrolled(a: str, b: str, d: int) -> str:
     return "(" + " + ".join(f"{_at(a, i)} * {_at(b, i)}" for i in range(d)) + ")"
 
 
-def quad_form_unrolled(x: str, m: str, d: int) -> str:
-    """``x' m x`` written out term by term, row by row of ``m``."""
-    terms = []
-    for i in range(d):
-        inner = " + ".join(f"{_cell(m, i, j)} * {_at(x, j)}" for j in range(d))
-        terms.append(f"{_at(x, i)} * ({inner})")
-    return "(" + " + ".join(terms) + ")"
+def quad_form_weights(m: str, d: int) -> str:
+    """The weights of ``x' m x`` for a symmetric ``m``: one per pair ``i <= j``."""
+    cells = [_cell(m, i, j) if i == j else f"2D * {_cell(m, i, j)}" for i, j in upper_pairs(d)]
+    return "array(" + ", ".join(cells) + ")"
+
 
+def quad_form_unrolled(x: str, weights: str, d: int) -> str:
+    """``x' m x`` from ``quad_form_weights``, written out row by row.
 
-def euclidean_norm(v: str) -> str:
-    s, x = _var("s"), _var()
-    return f"sqrt(aggregate({v}, 0D, ({s}, {x}) -> {s} + {x} * {x}))"
+    Half the terms of the full matrix: a longer expression would make a
+    method that the JVM refuses to compile.
+    """
+    at = {pair: k for k, pair in enumerate(upper_pairs(d))}
+    rows = []
+    for i in range(d):
+        row = " + ".join(f"{_at(weights, at[i, j])} * {_at(x, j)}" for j in range(i, d))
+        rows.append(f"{_at(x, i)} * ({row})")
+    return "(" + " + ".join(rows) + ")"
 
 
 def euclidean_distance(a: str, b: str) -> str:

@@ -43,9 +43,10 @@ def model_checks(models: DataFrame, cfg: BanditConfig) -> DataFrame:
 
 
 def prepare_models(models: DataFrame, cfg: BanditConfig) -> DataFrame:
-    """The per-product side of scoring: features, usability, inverse and theta."""
+    """The per-product side of scoring: features, usability, theta and spread weights."""
     return model_checks(models, cfg).select(
-        "productCode", *cfg.product_features, "model_ok", "A_inv", "theta")
+        "productCode", *cfg.product_features, "model_ok", "theta",
+        F.expr(L.quad_form_weights("A_inv", cfg.d)).alias("spread_weights"))
 
 
 def context_vector(cfg: BanditConfig) -> Column:
@@ -58,23 +59,25 @@ def complete(x: str) -> Column:
 
 
 def attach_context(candidates: DataFrame, users: DataFrame, models: DataFrame,
-                   cfg: BanditConfig) -> DataFrame:
+                   cfg: BanditConfig, grouped_by: str = "productCode") -> DataFrame:
     """Left-join user features and a product table; add ``features``, ``complete``.
 
     ``models`` must carry ``productCode`` and the product feature columns;
-    any extra columns (such as the prepared inverse) come along. Unmatched
-    rows survive with null features.
+    any extra columns (such as theta) come along. Unmatched rows survive with
+    null features. The join on ``grouped_by`` comes last, so that a window or
+    aggregation on that key needs no further shuffle.
     """
-    u = users.select("customerId", *cfg.user_features)
-    out = (candidates.join(u, "customerId", "left")
-           .join(models, "productCode", "left"))
+    sides = {"customerId": users.select("customerId", *cfg.user_features), "productCode": models}
+    out = candidates
+    for key in sorted(sides, key=lambda k: k == grouped_by):
+        out = out.join(sides[key], key, "left")
     return out.withColumn("features", context_vector(cfg)).withColumn(
         "complete", complete("features"))
 
 
 def spread(cfg: BanditConfig) -> Column:
     """``sqrt(x' A^-1 x)``, the exploration width before scaling by alpha."""
-    return F.expr(f"sqrt({L.quad_form_unrolled('features', 'A_inv', cfg.d)})")
+    return F.expr(f"sqrt({L.quad_form_unrolled('features', 'spread_weights', cfg.d)})")
 
 
 def score(df: DataFrame, cfg: BanditConfig, alpha: float | None = None) -> DataFrame:
@@ -102,4 +105,4 @@ def scored_candidates(candidates: DataFrame, users: DataFrame, models: DataFrame
                       cfg: BanditConfig, alpha: float | None = None) -> DataFrame:
     """Candidates with context and the three scores."""
     prepared = prepare_models(models, cfg)
-    return score(attach_context(candidates, users, prepared, cfg), cfg, alpha)
+    return score(attach_context(candidates, users, prepared, cfg, "customerId"), cfg, alpha)
