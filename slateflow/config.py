@@ -27,10 +27,9 @@ class BanditConfig:
     score_decimals: int = 9
     # Stored model cells are rounded to this many decimals on write.
     model_decimals: int = 6
-    # A model whose |det(A)| is not above this is treated as singular.
+    # A model whose |det(A)| is not above this is treated as singular. Pivots
+    # that are only rounding noise count as 0, however large the cells are.
     singular_tolerance: float = 1e-12
-    # Buckets used to split a hot group in ordered per-group computations.
-    order_buckets: int = 64
 
     @property
     def d(self) -> int:

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def distinct_events(clicks: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``event_id``, with the ``columns`` that are needed (by default all).
 
-def distinct_events(clicks: DataFrame) -> DataFrame:
-    """One row per ``event_id``.
-
-    Re-deliveries are exact copies of one event, so a distinct over whole
-    rows equals a de-duplication by ``event_id``; it runs as a hash
-    aggregation, and a projection placed on top is pushed beneath it.
+    Re-deliveries are exact copies of one event, so a distinct over any
+    columns that include the ``event_id`` equals a de-duplication by it, and
+    runs as a hash aggregation. Columns left out here are neither read nor
+    shuffled.
     """
-    return clicks.distinct()
+    return (clicks.select("event_id", *columns) if columns else clicks).distinct()
 
 
 def creditable(events: DataFrame) -> DataFrame:

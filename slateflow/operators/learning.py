@@ -71,16 +71,18 @@ def add_stats(a: DataFrame, b: DataFrame) -> DataFrame:
                     plus("xx", L.add_matrices), plus("rx", L.add_vectors))
 
 
-def apply_stats(models: DataFrame, stats: DataFrame, cfg: BanditConfig) -> DataFrame:
+def apply_stats(models: DataFrame, stats: DataFrame, cfg: BanditConfig,
+                only_updated: bool = False) -> DataFrame:
     """Merge statistics into the models: matched, updatable rows only.
 
-    Other rows keep their values and no product is inserted. Cells are
-    rounded to ``cfg.model_decimals``, which removes summation-order noise
-    from inputs with at most three decimals per feature.
+    Other rows keep their values, or are left out with ``only_updated``, and
+    no product is inserted. Cells are rounded to ``cfg.model_decimals``,
+    which removes summation-order noise from inputs with at most three
+    decimals per feature.
     """
     dec = cfg.model_decimals
     s = stats.select("productCode", "xx", "rx")
-    j = models.join(s, "productCode", "left")
+    j = models.join(s, "productCode", "inner" if only_updated else "left")
     upd = f"{L.matrix_ok('A_I', cfg.d)} AND {L.vector_ok('b_i', cfg.d)} AND xx IS NOT NULL"
     a_new = f"CASE WHEN {upd} THEN {L.add_matrices('A_I', 'xx')} ELSE A_I END"
     b_new = f"CASE WHEN {upd} THEN {L.add_vectors('b_i', 'rx')} ELSE b_i END"

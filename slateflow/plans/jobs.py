@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slateflow.config import BanditConfig, DEFAULT_CONFIG
+from slateflow.functions.dates import utc_date
 from slateflow.operators import feedback as FB
 from slateflow.operators import learning as LR
+from slateflow.operators import metrics as M
 from slateflow.operators import scoring as SC
 from slateflow.operators import slates as S
+from slateflow.sources import state
 
 
 @dataclass
@@ -37,9 +40,9 @@ def rerank(rankings: DataFrame, users: DataFrame, models: DataFrame,
     """Re-order slates by upper-confidence score and upsert them.
 
     With ``active`` (a ``customerId`` table) only those customers are
-    re-ranked; everyone else keeps the stored map. The slate map is joined
-    with the user features per customer before it is exploded, so the window
-    that numbers the new positions runs on the same partitioning.
+    re-ranked; everyone else keeps the stored map. Entries are joined with the
+    models first and with the customers last, so the window that numbers the
+    new positions runs on the partitioning of that last join.
     """
     slates = rankings if active is None else S.restrict_to_active(rankings, active)
     candidates = S.explode_rankings(slates)
@@ -67,7 +70,7 @@ def learn(clicks: DataFrame, rankings: DataFrame, users: DataFrame, models: Data
     Click order does not matter: the update is a sum. ``events`` may pass
     already de-duplicated events to avoid de-duplicating twice.
     """
-    events = FB.distinct_events(clicks) if events is None else events
+    events = FB.distinct_events(clicks, "user_id", "item_id") if events is None else events
     positions = S.first_positions(S.explode_rankings(rankings))
     by_position = FB.clicks_by_position(FB.pair_click_counts(events), positions)
     entries = FB.examined_entries(rankings, by_position)
@@ -80,7 +83,7 @@ def learn(clicks: DataFrame, rankings: DataFrame, users: DataFrame, models: Data
 def learn_last(clicks: DataFrame, rankings: DataFrame, users: DataFrame,
                models: DataFrame, cfg: BanditConfig = DEFAULT_CONFIG) -> DataFrame:
     """The last-update-wins rule: each product applies only its latest observation."""
-    events = FB.distinct_events(clicks)
+    events = FB.distinct_events(clicks, "user_id", "item_id")
     positions = S.first_positions(S.explode_rankings(rankings))
     by_position = FB.clicks_by_position(FB.pair_click_counts(events, with_last=True), positions)
     entries = FB.examined_entries(rankings, by_position)
@@ -100,9 +103,14 @@ def click_pairs(events: DataFrame) -> DataFrame:
 
 
 def learn_from_pairs(pairs: DataFrame, rankings: DataFrame, users: DataFrame,
-                     models: DataFrame, cfg: BanditConfig = DEFAULT_CONFIG):
-    """Positions, examined entries, usable observations and statistics of ``pairs``."""
-    positions = S.first_positions(S.explode_rankings(rankings))
+                     models: DataFrame, cfg: BanditConfig = DEFAULT_CONFIG,
+                     positions: DataFrame | None = None):
+    """Positions, examined entries, usable observations and statistics of ``pairs``.
+
+    ``positions`` may pass the slates' first positions if they are stored.
+    """
+    if positions is None:
+        positions = S.first_positions(S.explode_rankings(rankings))
     creditable = pairs.where(F.col("item_id").isNotNull()).select("user_id", "item_id", "clicks")
     by_position = FB.clicks_by_position(creditable, positions)
     entries = FB.examined_entries(rankings, by_position)
@@ -110,27 +118,43 @@ def learn_from_pairs(pairs: DataFrame, rankings: DataFrame, users: DataFrame,
     return positions, entries, obs, LR.sufficient_stats(obs, cfg)
 
 
-def stats_metrics(stats: DataFrame) -> dict[str, tuple[DataFrame, str]]:
-    """Learning-pass metrics read off the per-product statistics."""
-    agg = stats.agg(
+def stats_metrics(stats: DataFrame) -> DataFrame:
+    """Learning-pass metrics read off the per-product statistics, as one row."""
+    return stats.agg(
+        (F.lit(100.0) * F.try_divide(F.sum("rewards").cast("double"),
+                                     F.sum("observations").cast("double"))).alias("ctr"),
         F.count("*").alias("products_updated"),
         F.coalesce(F.sum("observations"), F.lit(0)).alias("total_interactions"),
-        F.coalesce(F.sum("rewards"), F.lit(0)).alias("positive_rewards"),
-        (F.lit(100.0) * F.try_divide(F.sum("rewards").cast("double"),
-                                     F.sum("observations").cast("double"))).alias("ctr"))
-    return {name: (agg.select(name), typ) for name, typ in [
-        ("ctr", "double"), ("products_updated", "bigint"),
-        ("total_interactions", "bigint"), ("positive_rewards", "bigint")]}
+        F.coalesce(F.sum("rewards"), F.lit(0)).alias("positive_rewards"))
+
 
+ROUND_METRICS = ("ctr double, avg_click_position double, avg_improvement double, "
+                 "improved_products bigint, avg_rank_change double, products_updated bigint, "
+                 "total_interactions bigint, positive_rewards bigint, users bigint, "
+                 "products bigint, reranked_users bigint")
 
-ROUND_METRIC_ORDER = ["ctr", "avg_click_position", "avg_improvement", "improved_products",
-                      "avg_rank_change", "products_updated", "total_interactions",
-                      "positive_rewards", "users", "products", "reranked_users"]
+
+def round_metrics(pairs: DataFrame, old_positions: DataFrame, new_positions: DataFrame,
+                  ranked: DataFrame, stats: DataFrame, users: DataFrame,
+                  models: DataFrame) -> DataFrame:
+    """The eleven metrics of one round as one row, from its written tables."""
+    creditable = pairs.where(F.col("item_id").isNotNull())
+    found = {}
+    for part in (
+        stats_metrics(stats),
+        M.click_moves(creditable, old_positions, new_positions),
+        ranked.agg(F.avg(F.abs(F.col("position") - F.col("new_position"))).alias("avg_rank_change"),
+                   F.count_distinct("customerId").alias("reranked_users")),
+        users.agg(F.count("*").alias("users")), models.agg(F.count("*").alias("products")),
+    ):
+        found |= part.first().asDict()
+    names = [field.split()[0] for field in ROUND_METRICS.split(", ")]
+    return pairs.sparkSession.createDataFrame([tuple(found[n] for n in names)], ROUND_METRICS)
 
 
 def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
               models: DataFrame, events: DataFrame, cfg: BanditConfig = DEFAULT_CONFIG,
-              attribution: str = "reranked") -> dict[str, DataFrame]:
+              attribution: str = "reranked", whole: bool = True) -> dict[str, DataFrame]:
     """One round, written to ``folder`` and committed; returns the committed tables.
 
     ``attribution="reranked"`` re-ranks the active customers, then learns
@@ -139,64 +163,72 @@ def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
     learns, and then re-ranks with the new models. ``events`` must already
     be de-duplicated. Every intermediate that is used twice is written to
     the round's folder once and read back.
-    """
-    from slateflow.operators import metrics as M
-    from slateflow.sources import state
 
-    names = ["pairs", "ranked", "rankings", "stats", "models", "metrics"]
+    ``updates`` holds the re-ranked slates. With ``whole`` the round also writes
+    the whole rankings table; without, ``slates_after`` puts it together.
+    """
+    if attribution not in ("reranked", "served"):
+        raise ValueError(f"unknown attribution {attribution!r}")
     if state.is_committed(spark, folder):
-        return {n: state.read_table(spark, f"{folder}/{n}") for n in names}
+        out = {n: state.read_table(spark, f"{folder}/{n}")
+               for n in ("pairs", "ranked", "updates", "stats", "models", "metrics")}
+        return out | {"rankings": slates_after(spark, [folder], rankings)}
 
-    pairs = state.write_table(click_pairs(events), f"{folder}/pairs")
-    active = pairs.select(F.col("user_id").alias("customerId")).distinct()
-    stored_positions = S.first_positions(S.explode_rankings(rankings))
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return state.write_table(table, f"{folder}/{name}")
 
-    if attribution == "reranked":
-        ranked = state.write_table(
-            rerank(rankings, users, models, cfg, active=active).ranked, f"{folder}/ranked")
-        updates = S.pack_rankings(ranked)
-        new_rankings = state.write_table(S.upsert_rankings(rankings, updates),
-                                         f"{folder}/rankings")
-        new_slates = new_rankings.join(active, "customerId", "left_semi")
-        positions, _, _, stats = learn_from_pairs(pairs, new_slates, users, models, cfg)
-        stats = state.write_table(stats, f"{folder}/stats")
-        new_models = state.write_table(LR.apply_stats(models, stats, cfg), f"{folder}/models")
-        credited_positions = positions
-        new_positions = positions
-    elif attribution == "served":
-        slates = rankings.join(active, "customerId", "left_semi")
-        positions, _, _, stats = learn_from_pairs(pairs, slates, users, models, cfg)
-        stats = state.write_table(stats, f"{folder}/stats")
-        new_models = state.write_table(LR.apply_stats(models, stats, cfg), f"{folder}/models")
-        ranked = state.write_table(
-            rerank(rankings, users, new_models, cfg, active=active).ranked, f"{folder}/ranked")
-        updates = S.pack_rankings(ranked)
-        new_rankings = state.write_table(S.upsert_rankings(rankings, updates),
-                                         f"{folder}/rankings")
-        credited_positions = stored_positions
-        new_positions = S.first_positions(ranked.select(
-            "customerId", F.col("new_position").alias("position"), "productCode"))
-    else:
-        raise ValueError(f"unknown attribution {attribution!r}")
+    def rerank_with(these_models: DataFrame) -> tuple[DataFrame, DataFrame]:
+        ranked = rerank(rankings, users, these_models, cfg, active=active).ranked
+        ranked = write("ranked", ranked.select("customerId", "position", "new_position", "productCode"))
+        return ranked, write("updates", S.pack_rankings(ranked))
 
-    creditable = pairs.where(F.col("item_id").isNotNull())
-    located = FB.locate_events(creditable, credited_positions)
-    moves = M.position_moves(creditable, stored_positions, new_positions)
-    parts = stats_metrics(stats)
-    parts.update(
-        avg_click_position=(M.avg_click_position(located), "double"),
-        avg_improvement=(M.rank_improvement(moves), "double"),
-        improved_products=(M.improved_products(moves), "bigint"),
-        avg_rank_change=(M.avg_rank_change(ranked), "double"),
-        users=(users.agg(F.count("*")), "bigint"),
-        products=(models.agg(F.count("*")), "bigint"),
-        reranked_users=(ranked.agg(F.count_distinct("customerId")), "bigint"),
-    )
-    metrics = M.single_row(**{k: parts[k] for k in ROUND_METRIC_ORDER})
-    metrics = state.write_table(metrics, f"{folder}/metrics")
+    pairs = write("pairs", click_pairs(events))
+    active = pairs.select(F.col("user_id").alias("customerId")).distinct()
+    slates = rankings.join(active, "customerId", "left_semi")
+    stored_positions = S.first_positions(S.explode_rankings(slates))
+    if attribution == "reranked":
+        ranked, updates = rerank_with(models)
+        slates = updates
+    stats = write("stats", learn_from_pairs(pairs, slates, users, models, cfg)[3])
+    new_models = write("models", LR.apply_stats(models, stats, cfg))
+    if attribution == "served":
+        ranked, updates = rerank_with(new_models)
+
+    new_positions = S.first_positions(ranked.select(
+        "customerId", F.col("new_position").alias("position"), "productCode"))
+    metrics = round_metrics(pairs, stored_positions, new_positions, ranked, stats, users, models)
+    if attribution == "served":  # clicks were credited to where the customers saw the product
+        seen = M.avg_click_position(FB.locate_events(
+            pairs.where(F.col("item_id").isNotNull()), stored_positions)).first()[0]
+        metrics = metrics.withColumn("avg_click_position", F.lit(seen).cast("double"))
+    metrics = write("metrics", metrics)
+    new_rankings = S.upsert_rankings(rankings, updates)
+    if whole:
+        new_rankings = write("rankings", new_rankings)
     state.commit(spark, folder)
-    return {"pairs": pairs, "ranked": ranked, "rankings": new_rankings, "stats": stats,
-            "models": new_models, "metrics": metrics}
+    return {"pairs": pairs, "ranked": ranked, "updates": updates, "rankings": new_rankings,
+            "stats": stats, "models": new_models, "metrics": metrics}
+
+
+#: Of successive rounds, every so many write the whole rankings table.
+WHOLE_EVERY = 7
+
+
+def slates_after(spark, folders: list[str], rankings: DataFrame) -> DataFrame:
+    """The rankings table after the committed rounds in ``folders``, oldest first.
+
+    Starts from the latest whole table, or else from ``rankings``, and applies
+    the later rounds' updates.
+    """
+    later = []
+    for folder in reversed(folders):
+        if state.exists(spark, f"{folder}/rankings"):
+            rankings = state.read_table(spark, f"{folder}/rankings")
+            break
+        later.append(folder)
+    for folder in reversed(later):
+        rankings = S.upsert_rankings(rankings, state.read_table(spark, f"{folder}/updates"))
+    return rankings
 
 
 # ---------------------------------------------------------------- model seeding
@@ -221,25 +253,29 @@ def seed_models(models: DataFrame, catalog: DataFrame,
 
 # ---------------------------------------------------------------- reports
 
-def daily_click_metrics(events: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per UTC event day: events, matched clicks, mean click position, cascade CTR.
+def daily_click_sums(events: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per UTC event day: sums over events that those of other batches add to.
 
     Events are counted per (day, customer, product) before the slate join.
     """
-    from slateflow.functions.dates import utc_date
     e = events.where(F.col("event_time").isNotNull())
     per = e.groupBy(utc_date("event_time").alias("event_date"), "user_id", "item_id").agg(
         F.count("*").alias("clicks"))
     located = FB.locate_events(per, positions, how="left")
-    matched = F.when(F.col("click_position").isNotNull(), F.col("clicks"))
+    matched = F.when(F.col("click_position").isNotNull(), F.col("clicks")).otherwise(0)
     return located.groupBy("event_date").agg(
-        F.sum("clicks").cast("bigint").alias("events"),
-        F.coalesce(F.sum(matched), F.lit(0)).cast("bigint").alias("matched"),
-        F.try_divide(F.sum(matched * F.col("click_position")).cast("double"),
-                     F.sum(matched).cast("double")).alias("avg_click_position"),
-        (F.lit(100.0) * F.try_divide(F.sum(matched).cast("double"),
-                                     F.sum(matched * F.col("cascade_len")).cast("double")))
-        .alias("ctr"))
+        F.sum("clicks").alias("events"), F.sum(matched).alias("matched"),
+        F.coalesce(F.sum(matched * F.col("click_position")), F.lit(0)).alias("position_sum"),
+        F.coalesce(F.sum(matched * F.col("cascade_len")), F.lit(0)).alias("observations"))
+
+
+def daily_metrics_of(sums: DataFrame) -> DataFrame:
+    """Events, matched clicks, mean click position and cascade CTR from daily sums."""
+    matched = F.col("matched").cast("double")
+    return sums.select(
+        "event_date", "events", "matched",
+        F.try_divide(F.col("position_sum").cast("double"), matched).alias("avg_click_position"),
+        (F.lit(100.0) * F.try_divide(matched, F.col("observations").cast("double"))).alias("ctr"))
 
 
 def histogram_quantiles(df: DataFrame, value_col: str, weight_col: str,
@@ -306,47 +342,41 @@ def holdout_auc(t, cfg: BanditConfig, holdout_start) -> DataFrame:
     test = events.where(F.col("event_time") >= cut)
     trained = learn(train, t.rankings, t.users, t.models, cfg, events=train).models
     _, _, test_obs, _ = learn_from_pairs(click_pairs(test), t.rankings, t.users, t.models, cfg)
-    prepared = SC.prepare_models(trained, cfg).select("productCode", "model_ok", "A_inv", "theta")
+    prepared = SC.prepare_models(trained, cfg).drop(*cfg.product_features)
     scored = SC.score(test_obs.drop("updatable").join(prepared, "productCode", "left"), cfg)
     scored = scored.withColumn("negatives", F.col("examined") - F.col("clicked"))
     return EV.weighted_auc(scored, "raw_score", "clicked", "negatives")
 
 
-def stage_counts(t, cfg: BanditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Row counts at the stages of one re-rank-then-learn round."""
-    events = FB.distinct_events(t.clicks)
-    active = S.active_users(events)
-    active_slates = S.restrict_to_active(t.rankings, active)
-    r = rerank(t.rankings, t.users, t.models, cfg, active=active)
-    new_slates = r.updates
-    pairs = click_pairs(events)
-    positions, entries, obs, stats = learn_from_pairs(pairs, new_slates, t.users, t.models, cfg)
+def stage_counts(spark, folder: str, t, cfg: BanditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Row counts at the stages of one re-rank-then-learn round.
+
+    The round is run and committed in ``folder``; the counts are taken from the
+    tables that it wrote, so the click log is read once.
+    """
+    out = run_round(spark, folder, t.rankings, t.users, t.models,
+                    FB.distinct_events(t.clicks, "user_id", "item_id"), cfg)
+    pairs, ranked = out["pairs"], out["ranked"]
+    active = pairs.select(F.col("user_id").alias("customerId")).distinct()
+    positions = S.first_positions(ranked.select(
+        "customerId", F.col("new_position").alias("position"), "productCode"))
     creditable = pairs.where(F.col("item_id").isNotNull())
     matched = FB.locate_events(creditable, positions)
-    new_models = LR.apply_stats(t.models, stats, cfg)
-    changed = (new_models.alias("n").join(t.models.alias("o"), "productCode")
-               .where(~(F.col("n.A_I") == F.col("o.A_I")) | ~(F.col("n.b_i") == F.col("o.b_i"))))
-    n_candidates = S.explode_rankings(active_slates).agg(F.count("*"))
-
-    def stage(name: str, counted: DataFrame) -> DataFrame:
-        return counted.select(F.lit(name).alias("stage"),
-                              F.coalesce(F.col(counted.columns[0]), F.lit(0))
-                              .cast("bigint").alias("rows"))
-
-    parts = [
-        stage("active_candidates", n_candidates),
-        stage("active_user_features", S.restrict_to_active(t.users, active).agg(F.count("*"))),
-        stage("models", t.models.agg(F.count("*"))),
-        stage("joined", n_candidates),
-        stage("ranked_pairs", r.ranked.agg(F.count("*"))),
-        stage("ranked_users", r.updates.agg(F.count("*"))),
-        stage("clicks", creditable.agg(F.sum("clicks"))),
-        stage("matched_clicks", matched.agg(F.sum("clicks"))),
-        stage("cascade", entries.agg(F.sum("examined"))),
-        stage("cascade_with_features", obs.agg(F.sum("examined"))),
-        stage("updated_products", changed.agg(F.count("*"))),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    old, new = t.models.alias("o"), out["models"].alias("n")
+    changed = new.join(old, "productCode").where("n.A_I != o.A_I OR n.b_i != o.b_i")
+    counts = {}
+    for part in (
+        ranked.agg(F.count("*").alias("entries"), F.count_distinct("customerId").alias("ranked_users")),
+        S.restrict_to_active(t.users, active).agg(F.count("*").alias("active_user_features")),
+        t.models.agg(F.count("*").alias("models")),
+        creditable.agg(F.sum("clicks").alias("clicks")),
+        # a click examines every entry down to its own
+        matched.agg(F.sum("clicks").alias("matched_clicks"),
+                    F.sum(F.col("clicks") * F.col("cascade_len")).alias("cascade")),
+        out["stats"].agg(F.sum("observations").alias("cascade_with_features")),
+        changed.agg(F.count("*").alias("updated_products")),
+    ):
+        counts |= part.first().asDict()
+    entries = counts.pop("entries")
+    counts |= dict.fromkeys(("active_candidates", "joined", "ranked_pairs"), entries)
+    return spark.createDataFrame([(k, v or 0) for k, v in counts.items()], "stage string, rows bigint")

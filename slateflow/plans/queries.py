@@ -1,23 +1,25 @@
 """Named queries over a folder of tables.
 
 Each function takes a session and the folder holding the five tables
-(``<name>.parquet`` each) and returns a lazy DataFrame: the published output
-of one job of the ranking system. Jobs that must commit state (the rounds
-and the streams) write it under the session's shared state folder
-(``spark.checkpoint.dir``) and return what they committed.
+(``<name>.parquet`` each) and returns a DataFrame: the published output of
+one job of the ranking system. Jobs that change tables write the new ones and
+a commit marker to ``state_dir`` and return what they committed. Pass the
+folder of an earlier run to resume it, or to read it again if it ended. By
+default each run gets a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateflow.config import DEFAULT_CONFIG as CFG
 from slateflow.functions import linalg as L
 from slateflow.functions.dates import lag_seconds, utc_date
 from slateflow.functions.ordering import sequence_within_groups
+from slateflow.operators import catalog as C
 from slateflow.operators import evaluation as EV
 from slateflow.operators import feedback as FB
 from slateflow.operators import ingest as IN
@@ -28,6 +30,7 @@ from slateflow.operators import slates as S
 from slateflow.operators import validation as V
 from slateflow.plans import jobs
 from slateflow.session import new_state_dir
+from slateflow.sources import state
 from slateflow.sources.tables import Tables
 
 SLICE_START, SLICE_END = 1, 5          # the list segment of slate_slice
@@ -36,14 +39,21 @@ ALPHAS = (0.0, 0.5, 1.0, 2.0)          # exploration weights compared by alpha_s
 HOLDOUT_START = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)  # first test-week instant
 TOP_CLICKED = 20                       # rows of approx_top_clicked_products
 QUANTILES = (0.5, 0.9, 0.99)           # of approx_click_position_quantiles
+SCORE_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)  # of product_ucb_percentiles
+FIRST_SLATE = 20                       # products in a customer's first slate
 
 
 def _load(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables.load(spark, tables_dir)
 
 
-def _events(t: Tables) -> DataFrame:
-    return FB.distinct_events(t.clicks)
+def _events(t: Tables, *columns: str) -> DataFrame:
+    return FB.distinct_events(t.clicks, *(columns or ("user_id", "item_id")))
+
+
+def _publish(spark: SparkSession, job: str, state_dir: str | None, **tables: DataFrame
+             ) -> dict[str, DataFrame]:
+    return state.publish(spark, state_dir or new_state_dir(spark, job), **tables)
 
 
 def _stored_positions(t: Tables) -> DataFrame:
@@ -168,17 +178,71 @@ def cold_start_rerank(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "new_position", "ucb_score")
 
 
-def rerank_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rankings table after re-ranking every customer who clicked."""
+def rerank_active_users(spark: SparkSession, tables_dir: str,
+                        state_dir: str | None = None) -> DataFrame:
+    """Re-rank every customer who clicked and commit the new rankings table."""
     t = _load(spark, tables_dir)
-    return jobs.rerank(t.rankings, t.users, t.models, CFG,
-                       active=S.active_users(t.clicks)).rankings
+    new = jobs.rerank(t.rankings, t.users, t.models, CFG, active=S.active_users(t.clicks)).rankings
+    return _publish(spark, "rerank_active", state_dir, user_product_rankings=new)["user_product_rankings"]
+
+
+def rerank_all_users(spark: SparkSession, tables_dir: str,
+                     state_dir: str | None = None) -> DataFrame:
+    """Re-rank every stored slate and commit the new rankings table."""
+    t = _load(spark, tables_dir)
+    new = jobs.rerank(t.rankings, t.users, t.models, CFG).rankings
+    return _publish(spark, "rerank_all", state_dir, user_product_rankings=new)["user_product_rankings"]
+
+
+def rerank_with_seeded_models(spark: SparkSession, tables_dir: str,
+                              state_dir: str | None = None) -> DataFrame:
+    """Re-rank every slate after giving products without a model a cold one.
+
+    Commits the model table with the new rows, the new rankings table and the
+    order by entry, which is returned.
+    """
+    t = _load(spark, tables_dir)
+    models = jobs.seed_models(t.models, t.catalog, CFG)
+    seeded = models.join(t.models.select("productCode"), "productCode", "left_anti").select(
+        "productCode", F.lit(True).alias("seeded"))
+    ranked = jobs.rerank(t.rankings, t.users, models, CFG).ranked.join(seeded, "productCode", "left")
+    folder = state_dir or new_state_dir(spark, "rerank_seeded")
+    order = state.publish(spark, f"{folder}/order", entries=ranked.select(
+        "customerId", F.col("position").alias("old_position"), "productCode", "new_position",
+        "ucb_score", F.coalesce("seeded", F.lit(False)).alias("seeded")))["entries"]
+    state.publish(spark, folder, product_matrices=models,
+             user_product_rankings=S.upsert_rankings(t.rankings, S.pack_rankings(order)))
+    return order
+
+
+def product_ucb_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: how its upper-confidence scores spread over all slates, to tune alpha."""
+    t = _load(spark, tables_dir)
+    scored = SC.scored_candidates(S.explode_rankings(t.rankings), t.users, t.models, CFG)
+    at = F.percentile_approx("ucb_score", list(SCORE_PERCENTILES), 1000)
+    g = scored.where(F.col("productCode").isNotNull()).groupBy("productCode").agg(
+        F.count("*").alias("entries"), F.count("ucb_score").alias("scored"), at.alias("at"))
+    return g.select("productCode", "entries", "scored", *[
+        F.get("at", F.lit(i)).alias(f"p{round(100 * q)}") for i, q in enumerate(SCORE_PERCENTILES)])
+
 
+def first_slates(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The best products of the whole catalog for every customer without a slate.
 
-def rerank_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rankings table after re-ranking every stored slate."""
+    Commits the rankings table with the new slates, and returns their entries.
+    """
     t = _load(spark, tables_dir)
-    return jobs.rerank(t.rankings, t.users, t.models, CFG).rankings
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in CFG.user_features)
+    served = t.rankings.where(F.size("product_rankings") > 0)
+    users = t.users.where(complete).join(served, "customerId", "left_anti")
+    models = SC.prepare_models(jobs.seed_models(t.models, t.catalog, CFG), CFG)
+    models = models.where(" AND ".join(f"{c} IS NOT NULL" for c in CFG.product_features))
+    folder = state_dir or new_state_dir(spark, "first_slates")
+    new = state.publish(spark, f"{folder}/new", entries=C.best_products(
+        users, models, CFG, FIRST_SLATE))["entries"]
+    state.publish(spark, folder, user_product_rankings=S.upsert_rankings(
+        t.rankings, S.pack_rankings(new, "position")))
+    return new
 
 
 def learn_then_rerank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,8 +267,8 @@ def click_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _load(spark, tables_dir)
     e = _events(t).where(F.col("user_id").isNotNull())
     seq = sequence_within_groups(e.select("event_id", "user_id", "item_id"),
-                                 "user_id", "event_id", "click_sequence", CFG.order_buckets,
-                                 bounds_from=t.clicks.select("event_id"))
+                                 "user_id", "event_id", "click_sequence",
+                                 ids_from=t.clicks.select("event_id"))
     return seq.select("event_id", F.col("user_id").alias("customerId"),
                       F.col("item_id").alias("productCode"), "click_sequence")
 
@@ -254,20 +318,23 @@ def position_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- learning
 
-def learn_from_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model table after folding in every click's cascade on the stored slates."""
-    return _stored_learning(_load(spark, tables_dir)).models
+def learn_from_clicks(spark: SparkSession, tables_dir: str,
+                      state_dir: str | None = None) -> DataFrame:
+    """Fold every click's cascade on the stored slates into the models and commit them."""
+    new = _stored_learning(_load(spark, tables_dir)).models
+    return _publish(spark, "learn", state_dir, product_matrices=new)["product_matrices"]
 
 
-def learn_from_clicks_last(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model table when each product applies only its latest observation."""
+def learn_from_clicks_last(spark: SparkSession, tables_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
+    """Commit the models when each product applies only its latest observation."""
     t = _load(spark, tables_dir)
-    return jobs.learn_last(t.clicks, t.rankings, t.users, t.models, CFG)
+    new = jobs.learn_last(t.clicks, t.rankings, t.users, t.models, CFG)
+    return _publish(spark, "learn_last", state_dir, product_matrices=new)["product_matrices"]
 
 
 def _updated_models(t: Tables) -> DataFrame:
-    learned = _stored_learning(t)
-    return learned.models.join(learned.stats.select("productCode"), "productCode", "left_semi")
+    return LR.apply_stats(t.models, _stored_learning(t).stats, CFG, only_updated=True)
 
 
 def gram_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,20 +381,35 @@ def observation_model_updates(spark: SparkSession, tables_dir: str) -> DataFrame
 def theta_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each updated product's theta moved when learning from the clicks."""
     t = _load(spark, tables_dir)
-    learned = _stored_learning(t)
     before = SC.model_checks(t.models, CFG).select(
         "productCode", F.col("theta").alias("theta_before"))
-    after = SC.model_checks(learned.models, CFG).select(
+    after = SC.model_checks(_updated_models(t), CFG).select(
         "productCode", F.col("theta").alias("theta_after"))
-    j = (learned.stats.select("productCode").join(before, "productCode")
-         .join(after, "productCode"))
+    j = before.join(after, "productCode")
     return j.withColumn("drift", F.expr(L.euclidean_distance("theta_before", "theta_after")))
 
 
-def init_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model table with a cold model seeded for every catalog product lacking one."""
+def init_models(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Seed a cold model for every catalog product lacking one and commit the table."""
+    t = _load(spark, tables_dir)
+    new = jobs.seed_models(t.models, t.catalog, CFG)
+    return _publish(spark, "init_models", state_dir, product_matrices=new)["product_matrices"]
+
+
+def refresh_product_features(spark: SparkSession, tables_dir: str,
+                             state_dir: str | None = None) -> DataFrame:
+    """Popularity and co-occurrence of every catalog product, counted from the clicks.
+
+    Commits the catalog and the models with the new features, and returns them
+    with their counts.
+    """
     t = _load(spark, tables_dir)
-    return jobs.seed_models(t.models, t.catalog, CFG)
+    folder = state_dir or new_state_dir(spark, "refresh_features")
+    new = state.publish(spark, f"{folder}/activity", products=C.product_activity(
+        _events(t, "user_id", "item_id", "event_time"), t.catalog))["products"]
+    state.publish(spark, folder, product_features=new.select("productCode", *CFG.product_features),
+             product_matrices=C.with_features(t.models, new, CFG))
+    return new
 
 
 # ---------------------------------------------------------------- metrics
@@ -395,12 +477,13 @@ def slate_change_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_click_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC event day: events, matched clicks, mean position and cascade CTR."""
     t = _load(spark, tables_dir)
-    return jobs.daily_click_metrics(_events(t), _stored_positions(t))
+    events = _events(t, "user_id", "item_id", "event_time")
+    return jobs.daily_metrics_of(jobs.daily_click_sums(events, _stored_positions(t)))
 
 
 def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC arrival day: how late the events arrived."""
-    e = _events(_load(spark, tables_dir))
+    e = _events(_load(spark, tables_dir), "event_time", "received_time")
     lag = lag_seconds("received_time", "event_time")
     return e.groupBy(utc_date("received_time").alias("arrival_date")).agg(
         F.count("*").cast("bigint").alias("events"),
@@ -414,7 +497,7 @@ def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: events, distinct products, matched clicks and time span."""
     t = _load(spark, tables_dir)
-    e = _events(t).where(F.col("user_id").isNotNull())
+    e = _events(t, "user_id", "item_id", "event_time").where(F.col("user_id").isNotNull())
     pairs = e.groupBy("user_id", "item_id").agg(
         F.count("*").alias("clicks"), F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"))
@@ -466,18 +549,14 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the catalog the re-ranked top five slots expose."""
     t = _load(spark, tables_dir)
     top = _all_ranked(t).where(F.col("new_position") <= TOP_K)
-    per_product = top.where(F.col("productCode").isNotNull()).groupBy("productCode").agg(
-        F.count("*").alias("slots"))
-    return M.single_row(
-        catalog=(t.catalog.agg(F.count("*")), "bigint"),
-        shown=(per_product.agg(F.count("*")), "bigint"),
-        most=(per_product.agg(F.max("slots")), "bigint"),
-        slots=(top.agg(F.count("*")), "bigint"),
-    ).select("catalog", "shown",
-             F.try_divide(F.col("shown").cast("double"), F.col("catalog").cast("double"))
-             .alias("coverage"),
-             F.try_divide(F.col("most").cast("double"), F.col("slots").cast("double"))
-             .alias("top_share"))
+    shown = F.col("productCode").isNotNull()
+    per_product = top.groupBy("productCode").agg(F.count("*").alias("slots"))
+    found = per_product.agg(
+        F.count("productCode").alias("shown"), F.max(F.when(shown, F.col("slots"))).alias("most"),
+        F.sum("slots").alias("slots")).withColumn("catalog", F.lit(t.catalog.count()))
+    share = lambda n, of: F.try_divide(F.col(n).cast("double"), F.col(of).cast("double"))
+    return found.select("catalog", "shown", share("shown", "catalog").alias("coverage"),
+                        share("most", "slots").alias("top_share"))
 
 
 # ---------------------------------------------------------------- validation and ingest
@@ -498,11 +577,31 @@ def validate_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.validate_user_features(_load(spark, tables_dir).users, CFG)
 
 
-def ingest_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The creditable add-to-cart events; the rest go to quarantine."""
+def repair_slates(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Leave each position of a slate one product of the catalog.
+
+    Commits the repaired rankings table and a quarantine table of the removed
+    entries with their reasons. Returns the slates with the number removed.
+    """
+    t = _load(spark, tables_dir)
+    folder = state_dir or new_state_dir(spark, "repair_slates")
+    entries = state.publish(spark, f"{folder}/checked", entries=C.checked_entries(
+        t.rankings, t.catalog))["entries"]
+    repaired = C.repaired_slates(t.rankings, entries)
+    state.publish(spark, folder, user_product_rankings=repaired.drop("removed"),
+             quarantine=entries.where("reason IS NOT NULL"))
+    return repaired
+
+
+def ingest_clicks(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Commit the creditable events to a clean table and the rest to quarantine."""
     t = _load(spark, tables_dir)
-    clean, _ = IN.split_events(IN.classify_events(_events(t), t.rankings, t.catalog))
-    return clean
+    folder = state_dir or new_state_dir(spark, "ingest")
+    if not state.is_committed(spark, folder):
+        IN.write_classified(
+            IN.classify_events(FB.distinct_events(t.clicks), t.rankings, t.catalog), folder)
+        state.commit(spark, folder)
+    return IN.read_classified(spark, [folder], "clean")
 
 
 # ---------------------------------------------------------------- approximate
@@ -532,71 +631,76 @@ def approx_top_clicked_products(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- rounds
 
-def run_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_round(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """One committed round: re-rank active customers, then learn; returns its metrics."""
     t = _load(spark, tables_dir)
-    out = jobs.run_round(spark, new_state_dir(spark, "run_round"), t.rankings, t.users,
+    out = jobs.run_round(spark, state_dir or new_state_dir(spark, "run_round"), t.rankings, t.users,
                          t.models, _events(t), CFG, attribution="reranked")
     return out["metrics"]
 
 
-def run_round_served(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_round_served(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """One committed round crediting clicks to the served slates; returns its metrics."""
     t = _load(spark, tables_dir)
-    out = jobs.run_round(spark, new_state_dir(spark, "run_round_served"), t.rankings,
+    out = jobs.run_round(spark, state_dir or new_state_dir(spark, "run_round_served"), t.rankings,
                          t.users, t.models, _events(t), CFG, attribution="served")
     return out["metrics"]
 
 
-def run_rounds_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_rounds_daily(spark: SparkSession, tables_dir: str,
+                     state_dir: str | None = None) -> DataFrame:
     """Daily rounds by arrival day, carrying state forward; metrics per round."""
     t = _load(spark, tables_dir)
     from slateflow.plans import rounds
-    return rounds.run_rounds_daily(spark, new_state_dir(spark, "run_rounds_daily"), t, CFG)
+    return rounds.run_rounds_daily(spark, state_dir or new_state_dir(spark, "run_rounds_daily"), t, CFG)
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at the logged stages of one re-rank-then-learn round."""
     t = _load(spark, tables_dir)
-    return jobs.stage_counts(t, CFG)
+    return jobs.stage_counts(spark, new_state_dir(spark, "stage_counts"), t, CFG)
 
 
 # ---------------------------------------------------------------- streams
 
-def stream_ingest_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_clicks(spark: SparkSession, tables_dir: str,
+                         state_dir: str | None = None) -> DataFrame:
     """The clean table after streaming the whole add-to-cart log through ingest."""
     from slateflow.sources.tables import table_path
     from slateflow.streaming import common, ingest
     t = _load(spark, tables_dir)
-    folder = new_state_dir(spark, "stream_ingest_clicks")
+    folder = state_dir or new_state_dir(spark, "stream_ingest_clicks")
     common.run_to_end(ingest.start(spark, table_path(tables_dir, "add_to_cart_data"),
                                    t.rankings, t.catalog, folder))
     return ingest.clean_table(spark, folder)
 
 
-def stream_learn_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_learn_models(spark: SparkSession, tables_dir: str,
+                        state_dir: str | None = None) -> DataFrame:
     """The product models after streaming every click through incremental learning."""
     from slateflow.sources.tables import table_path
     from slateflow.streaming import common, learn
     t = _load(spark, tables_dir)
-    folder = new_state_dir(spark, "stream_learn_models")
+    folder = state_dir or new_state_dir(spark, "stream_learn_models")
     common.run_to_end(learn.start(spark, table_path(tables_dir, "add_to_cart_data"),
                                   t.rankings, t.users, t.models, folder, CFG))
     return learn.current_models(spark, folder, t.models).select("productCode", "A_I", "b_i")
 
 
-def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_metrics(spark: SparkSession, tables_dir: str,
+                         state_dir: str | None = None) -> DataFrame:
     """Daily click metrics maintained by a stream over the add-to-cart log."""
     from slateflow.sources.tables import table_path
     from slateflow.streaming import common, metrics
     t = _load(spark, tables_dir)
-    folder = new_state_dir(spark, "stream_daily_metrics")
+    folder = state_dir or new_state_dir(spark, "stream_daily_metrics")
     common.run_to_end(metrics.start(spark, table_path(tables_dir, "add_to_cart_data"),
                                     _stored_positions(t), folder))
     return metrics.current_metrics(spark, folder)
 
 
-def stream_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rounds(spark: SparkSession, tables_dir: str,
+                  state_dir: str | None = None) -> DataFrame:
     """Metrics of every committed round after streaming the whole log through rounds.
 
     Each micro-batch is a re-rank-then-learn round on the state the batch
@@ -606,7 +710,7 @@ def stream_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     from slateflow.streaming import common
     from slateflow.streaming import rounds as stream_rounds_job
     t = _load(spark, tables_dir)
-    folder = new_state_dir(spark, "stream_rounds")
+    folder = state_dir or new_state_dir(spark, "stream_rounds")
     common.run_to_end(stream_rounds_job.start(
         spark, table_path(tables_dir, "add_to_cart_data"), t.rankings, t.users, t.models,
         folder, CFG))

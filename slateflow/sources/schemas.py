@@ -1,7 +1,7 @@
 """Declared schemas of the stored tables.
 
-Reading with a declared schema means a file with a drifted layout fails
-loudly at the scan instead of producing silently retyped columns.
+A file whose column has another type fails at the scan. A column that a file
+lacks reads as nulls.
 """
 
 from pyspark.sql import types as T

@@ -51,3 +51,15 @@ def commit(spark: SparkSession, folder: str) -> None:
     """
     fs, p = _fs_path(spark, f"{folder}/{COMMIT}")
     fs.create(p, True).close()
+
+
+def publish(spark: SparkSession, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write ``tables`` to ``folder`` under one commit and return them as read back.
+
+    A folder that is already committed is read and not written again.
+    """
+    if is_committed(spark, folder):
+        return {name: read_table(spark, f"{folder}/{name}") for name in tables}
+    written = {name: write_table(df, f"{folder}/{name}") for name, df in tables.items()}
+    commit(spark, folder)
+    return written

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slateflow.config import BanditConfig
 from slateflow.operators import learning as LR
+from slateflow.operators import slates as S
 from slateflow.plans import jobs
 from slateflow.sources import state
 from slateflow.streaming import common
@@ -23,13 +24,16 @@ def start(spark: SparkSession, source: str, rankings: DataFrame, users: DataFram
           models: DataFrame, folder: str, cfg: BanditConfig,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
     out = f"{folder}/versions"
+    positions = state.publish(spark, f"{folder}/slates", positions=S.first_positions(
+        S.explode_rankings(rankings)))["positions"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = common.batch_folder(out, batch_id)
-        if state.is_committed(spark, target):
+        events = common.new_events(spark, batch, target)
+        if events is None:
             return
-        _, _, _, stats = jobs.learn_from_pairs(jobs.click_pairs(batch), rankings, users,
-                                               models, cfg)
+        _, _, _, stats = jobs.learn_from_pairs(jobs.click_pairs(events), rankings, users,
+                                               models, cfg, positions)
         prev = common.latest_before(spark, out, batch_id)
         if prev is not None:
             stats = LR.add_stats(

@@ -15,19 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slateflow.config import BanditConfig
-from slateflow.operators.ingest import EVENT_COLUMNS
 from slateflow.plans import jobs
 from slateflow.sources import state
 from slateflow.streaming import common
 
 
-def _state_of(spark: SparkSession, out: str, batch_id: int | None,
-              rankings: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
-    if batch_id is None:
-        return rankings, models
-    folder = common.batch_folder(out, batch_id)
-    return (state.read_table(spark, f"{folder}/rankings"),
-            state.read_table(spark, f"{folder}/models"))
+def _state_after(spark: SparkSession, out: str, batches: list[int], rankings: DataFrame,
+                 models: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rankings and models after the committed ``batches`` (the stored ones before any)."""
+    folders = [common.batch_folder(out, b) for b in batches]
+    if folders:
+        models = state.read_table(spark, f"{folders[-1]}/models")
+    return jobs.slates_after(spark, folders, rankings), models
 
 
 def start(spark: SparkSession, source: str, rankings: DataFrame, users: DataFrame,
@@ -38,12 +37,13 @@ def start(spark: SparkSession, source: str, rankings: DataFrame, users: DataFram
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = common.batch_folder(out, batch_id)
-        if state.is_committed(spark, target):
+        events = common.new_events(spark, batch, target)
+        if events is None:
             return
-        prev = common.latest_before(spark, out, batch_id)
-        r, m = _state_of(spark, out, prev, rankings, models)
-        jobs.run_round(spark, target, r, users, m, batch.select(*EVENT_COLUMNS), cfg,
-                       attribution=attribution)
+        done = [b for b in common.committed_batches(spark, out) if b < batch_id]
+        r, m = _state_after(spark, out, done, rankings, models)
+        jobs.run_round(spark, target, r, users, m, events, cfg, attribution=attribution,
+                       whole=(len(done) + 1) % jobs.WHOLE_EVERY == 0)
 
     return (common.click_stream(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)
@@ -55,8 +55,7 @@ def current_state(spark: SparkSession, folder: str, rankings: DataFrame,
                   models: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rankings and models of the latest committed round (the stored ones before any)."""
     out = f"{folder}/rounds"
-    done = common.committed_batches(spark, out)
-    return _state_of(spark, out, done[-1] if done else None, rankings, models)
+    return _state_after(spark, out, common.committed_batches(spark, out), rankings, models)
 
 
 def round_metrics(spark: SparkSession, folder: str) -> DataFrame | None:
