@@ -22,7 +22,7 @@ TRAINING_DOCUMENTS = 2000
 THRESHOLD = 0.3
 STEPS, RATE, DECAY = 120, 0.1, 1e-3
 #: Bytes of text whose features are held at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 # Classes of bytes that features count: upper case, lower case, digits, white
 # space, sentence marks, other ASCII signs, parts of non-ASCII characters.

@@ -37,8 +37,8 @@ END_ID = 2
 FOOTER = struct.Struct("<QQI4s")
 MAGIC = b"TPL1"
 #: Words whose ids a task remembers, and text it splits at a time.
-CACHED_WORDS = 600_000
-SLICE_BYTES = 8 << 20
+CACHED_WORDS = 300_000
+SLICE_BYTES = 4 << 20
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("start", "<u8"), ("n_tokens", "<u8")])
 
 
