@@ -45,8 +45,8 @@ BLOCK_BYTES = 8 << 20
 SHARD_BYTES, SHARD_STRINGS = 16 << 20, 1 << 13
 #: Bytes that are hashed at a time, to stay in the processor's cache.
 STRETCH = 1 << 16
-#: An anchor in more blocks than this is looked up string by string.
-COMMON_BLOCKS = 2000
+#: An anchor in more places than this is looked up string by string.
+COMMON_PLACES = 4096
 # Bytes that UTF-8 never uses: beyond a document's ends, and in place of an anchor.
 OUTSIDE, ANCHOR = 0xFE, 0xFF
 
@@ -188,13 +188,12 @@ def answer(asked: DataFrame, solve, job: str) -> DataFrame:
         F.transform(in_order, lambda x: x["answers"]).alias("answers"), F.sum("n_open").alias("n_open")), job)
 
 
-def count_blocks(rows: pd.DataFrame) -> tuple[np.ndarray, list[int]]:
+def count_places(rows: pd.DataFrame) -> tuple[np.ndarray, list[int]]:
     """In how many places each anchor occurs: 1, 2 for more, 3 for very many."""
     anchors, edges = joined(rows["anchor"], "<u4")
     distinct, place = np.unique(anchors, return_inverse=True)
-    n = np.bincount(place, joined(rows["twice"], "u1")[0] + 1.0, len(distinct))
-    blocks = np.bincount(place, minlength=len(distinct))
-    return (1 + (n > 1) + (blocks > COMMON_BLOCKS)).astype(np.uint8)[place], np.diff(edges).tolist()
+    n = np.bincount(place, joined(rows["places"], "<u4")[0], len(distinct))
+    return (1 + (n > 1) + (n > COMMON_PLACES)).astype(np.uint8)[place], np.diff(edges).tolist()
 
 
 def first_of_kind(rows: pd.DataFrame) -> tuple[np.ndarray, list[int]]:
@@ -241,7 +240,7 @@ def ask_for_anchors(block: dict, n_shards: int) -> Iterator[tuple]:
     stored_block, data = read_block(block["path"])
     anchors, counts = np.unique(find_anchors(data, stored_block["ends"])[1], return_counts=True)
     for shard, part in by_shard(anchors, n_shards):
-        yield shard, anchors[part].astype("<u4"), (counts[part] > 1).astype(np.uint8)
+        yield shard, anchors[part].astype("<u4"), counts[part].astype("<u4")
 
 
 def ask_for_surroundings(block: dict, n_shards: int) -> Iterator[tuple]:
@@ -355,7 +354,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blocks = blocks.select("path").repartition(max(1, n_blocks))
     n_shards = 1 + n_bytes // SHARD_BYTES
 
-    seen = answer(ask(blocks, lambda b: ask_for_anchors(b, n_shards), ["anchor", "twice"]), count_blocks, "anchors")
+    seen = answer(ask(blocks, lambda b: ask_for_anchors(b, n_shards), ["anchor", "places"]), count_places, "anchors")
     known = answer(ask(spread(seen), lambda b: ask_for_surroundings(b, n_shards), ["anchor", "kind", "doc_id", "at"]),
                    first_of_kind, "surroundings")
     n_merges = 1 + (known.agg(F.sum("n_open")).first()[0] or 0) // SHARD_STRINGS

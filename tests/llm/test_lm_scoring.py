@@ -4,7 +4,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from slateflow.llm import lm_scoring
 from slateflow.llm.elias_fano import EliasFano
 from slateflow.llm.lm_scoring import ADDED, BYTE_STEP, DISCOUNT, LEAST_COUNT, score_texts
 
@@ -32,7 +34,10 @@ def brute_force(docs):
     return out
 
 
-def test_scores_match_brute_force(documents, odd_docs):
+@pytest.mark.parametrize(("entries", "hot_share"), [(1 << 20, 1e-4), (3000, 1e-3)])
+def test_scores_match_brute_force(documents, odd_docs, monkeypatch, entries, hot_share):
+    monkeypatch.setattr(lm_scoring, "SHARD_ENTRIES", entries)
+    monkeypatch.setattr(lm_scoring, "HOT_SHARE", hot_share)
     docs = documents.select("doc_id", "text").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     docs = docs.unionAll(odd_docs.selectExpr("doc_id + 1000000", "text")).repartition(4)
     expected = brute_force([tuple(r) for r in docs.collect()])

@@ -43,6 +43,8 @@ def made_up_docs(rows):
 
 
 def test_removed_bytes_match_brute_force(spark, data_root, odd_docs, rows, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(suffix_dedup, "SHARD_STRINGS", 50)
     assert sum(n for _, n, _, _ in check(made_up_docs(rows).repartition(3)).values()) > 5000
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").where("doc_id IS NOT NULL")
     check(docs.dropDuplicates(["doc_id"]).limit(300).repartition(3))
@@ -53,7 +55,7 @@ def test_common_anchors_are_looked_up_string_by_string(spark, rows, monkeypatch)
     docs = made_up_docs(rows).repartition(3)
     asked = suffix_dedup.ask_for_surroundings
 
-    def all_common(block, n_shards):  # as if every repeated anchor stood in very many blocks
+    def all_common(block, n_shards):  # as if every repeated anchor stood in very many places
         answers = [a.replace(b"\2", b"\3") for a in block["answers"]]
         return asked(block | {"answers": answers}, n_shards)
 
