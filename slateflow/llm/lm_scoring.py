@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from slateflow.llm.elias_fano import EliasFano
 from slateflow.llm.files import create, map_arrays, write_arrays
+from slateflow.llm.shards import joined, ranges_of
 from slateflow.llm.storage import stored
 from slateflow.llm.token_planes import from_planes, slices, to_planes
 from slateflow.session import new_state_dir
@@ -98,11 +99,6 @@ def read_tokens(block: dict[str, np.ndarray]) -> np.ndarray:
     return from_planes([decompress(block[f"plane{k}"].tobytes()) for k in range(4)], int(block["lengths"].sum()))
 
 
-def ranges_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shard of each hash: equal ranges, so that sorted hashes stay in order."""
-    return ((hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
-
-
 def ask_for_words(blocks: DataFrame, n_shards: int) -> DataFrame:
     """For every block and shard, the shard's words with their counts in the block."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +114,6 @@ def ask_for_words(blocks: DataFrame, n_shards: int) -> DataFrame:
     return blocks.select("path").mapInArrow(ask, "shard bigint, path string, words binary, train binary")
 
 
-def joined(blobs: pd.Series, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All arrays in one, and where each begins and ends."""
-    return (np.frombuffer(b"".join(blobs), kind),
-            np.concatenate(([0], np.cumsum([len(b) // np.dtype(kind).itemsize for b in blobs]))))
-
-
 def count_words(asked: DataFrame, hot_from: float) -> DataFrame:
     """Answer every block with its words' training counts.
 

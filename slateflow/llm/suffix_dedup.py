@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from slateflow.llm.bwt import merge_transforms, suffix_places, transform
 from slateflow.llm.files import create, map_arrays, replace_arrays, write_arrays
-from slateflow.llm.lm_scoring import joined, ranges_of
+from slateflow.llm.shards import joined, ranges_of
 from slateflow.llm.storage import stored
 from slateflow.llm.token_planes import slices
 from slateflow.session import new_state_dir
@@ -43,6 +43,9 @@ REACH = LENGTH - CORE
 BLOCK_BYTES = 8 << 20
 #: Text whose anchors one shard counts, and strings that one shard merges.
 SHARD_BYTES, SHARD_STRINGS = 16 << 20, 1 << 13
+#: Tasks that share the shards of a step. Questions are short and take long, so
+#: their size must not decide how many go into one task.
+SHARD_TASKS = 10_000
 #: Bytes that are hashed at a time, to stay in the processor's cache.
 STRETCH = 1 << 16
 #: An anchor in more places than this is looked up string by string.
@@ -168,7 +171,7 @@ def ask(blocks: DataFrame, questions, columns: list[str]) -> DataFrame:
     return blocks.mapInArrow(send, f"shard bigint, path string{fields}")
 
 
-def answer(asked: DataFrame, solve, job: str) -> DataFrame:
+def answer(asked: DataFrame, solve, n_shards: int, job: str) -> DataFrame:
     """One row per block with the answers to all its questions, in their order.
 
     ``solve`` gets all questions to a shard and returns one array of answers and
@@ -181,7 +184,7 @@ def answer(asked: DataFrame, solve, job: str) -> DataFrame:
         return pd.DataFrame({"path": rows["path"], "shard": rows["shard"], "answers": [p.tobytes() for p in parts],
                              "n_open": [int((p == 2).sum()) for p in parts]})
 
-    replies = asked.groupBy("shard").applyInPandas(
+    replies = asked.repartition(min(n_shards, SHARD_TASKS), "shard").groupBy("shard").applyInPandas(
         reply, "path string, shard bigint, answers binary, n_open bigint")
     in_order = F.array_sort(F.collect_list(F.struct("shard", "answers")))
     return stored(replies.groupBy("path").agg(
@@ -246,9 +249,9 @@ def ask_for_anchors(block: dict, n_shards: int) -> Iterator[tuple]:
 def ask_for_surroundings(block: dict, n_shards: int) -> Iterator[tuple]:
     """Ask about the surroundings of repeated anchors, and note down where they are.
 
-    An entry stands for the strings that start up to ``REACH`` bytes before
-    ``place``; ``every`` has a bit for each of them. Entries of equal kind share a
-    question, and only the first one (``lead``) can be new.
+    An entry stands for all strings that start up to ``REACH`` bytes before
+    ``place``, or only for the first of them (``single``). Entries of equal kind
+    share a question, and only the first entry (``lead``) can be new.
     """
     stored_block, data = read_block(block["path"])
     ends = stored_block["ends"]
@@ -258,21 +261,22 @@ def ask_for_surroundings(block: dict, n_shards: int) -> Iterator[tuple]:
     places, anchors, common = places[answers > 1], anchors[answers > 1], answers[answers > 1] == 3
     strings = surroundings(data, ends, places)
     kinds = row_hashes(strings, anchors)
-    key, every = anchors, np.full(len(places), ALL)
+    key, single = anchors, np.zeros(len(places), bool)
     if common.any():  # one entry for each string, which is its own key
         starts = np.arange(REACH + 1)
-        single = [row_hashes(np.ascontiguousarray(strings[common, k:k + REACH + 1]), anchors[common]) for k in starts]
+        own = [row_hashes(np.ascontiguousarray(strings[common, k:k + REACH + 1]), anchors[common]) for k in starts]
         rest = ~common
-        key = np.concatenate((key[rest], *single))
-        kinds = np.concatenate((kinds[rest], *single))
-        every = np.concatenate((every[rest], np.ones(len(single[0]) * len(starts), np.int64)))
+        key = np.concatenate((key[rest], *own))
+        kinds = np.concatenate((kinds[rest], *own))
+        single = np.arange(len(key)) >= rest.sum()
         places = np.concatenate((places[rest], *(places[common] + k for k in starts)))
     order = np.lexsort((places, kinds, key))
-    key, kinds, places, every = key[order], kinds[order], places[order], every[order]
+    key, kinds, places, single = key[order], kinds[order], places[order], single[order]
     lead = np.ones(len(key), bool)
     lead[1:] = (key[1:] != key[:-1]) | (kinds[1:] != kinds[:-1])
     replace_arrays(block["path"] + ".repeats", {
-        "place": places, "every": every, "lead": lead, "question": np.cumsum(lead) - 1, "key": key[lead]})
+        "place": places.astype(np.int32), "single": single, "lead": lead,
+        "question": (np.cumsum(lead) - 1).astype(np.int32), "key": key[lead]})
     doc = np.searchsorted(ends, places[lead], "right")
     at = places[lead] - np.concatenate(([0], ends))[doc]
     for shard, part in by_shard(key[lead], n_shards):
@@ -284,7 +288,7 @@ def ask_for_strings(block: dict, n_shards: int) -> Iterator[tuple]:
     stored_block, data = read_block(block["path"])
     entries, ends = map_arrays(block["path"] + ".repeats"), stored_block["ends"]
     wanted = np.frombuffer(b"".join(block["answers"]), np.uint8) == 2
-    places, keys = entries["place"][entries["lead"]][wanted], entries["key"][wanted]
+    places, keys = entries["place"][entries["lead"]][wanted].astype(np.int64), entries["key"][wanted]
     doc = np.searchsorted(ends, places, "right")
     at = places - np.concatenate(([0], ends))[doc]
     for shard, part in by_shard(keys, n_shards):
@@ -318,8 +322,9 @@ def remove_from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             known = np.frombuffer(b"".join(block["known"]), np.uint8)
             earlier = np.where(known == 0, ALL, 0)
             earlier[known == 2] = np.frombuffer(b"".join(block["shared"] or []), "<i8")
-            strings = np.where(entries["lead"], earlier[entries["question"]], ALL) & entries["every"]
-            removed = removed_bytes(len(data), ends, entries["place"], strings)
+            strings = np.where(entries["lead"], earlier[entries["question"]], ALL)
+            strings &= np.where(entries["single"], 1, ALL)
+            removed = removed_bytes(len(data), ends, entries["place"].astype(np.int64), strings)
         rows = []
         for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
             gone = removed[start:end]
@@ -354,12 +359,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blocks = blocks.select("path").repartition(max(1, n_blocks))
     n_shards = 1 + n_bytes // SHARD_BYTES
 
-    seen = answer(ask(blocks, lambda b: ask_for_anchors(b, n_shards), ["anchor", "places"]), count_places, "anchors")
+    seen = answer(ask(blocks, lambda b: ask_for_anchors(b, n_shards), ["anchor", "places"]), count_places, n_shards, "anchors")
     known = answer(ask(spread(seen), lambda b: ask_for_surroundings(b, n_shards), ["anchor", "kind", "doc_id", "at"]),
-                   first_of_kind, "surroundings")
+                   first_of_kind, n_shards, "surroundings")
     n_merges = 1 + (known.agg(F.sum("n_open")).first()[0] or 0) // SHARD_STRINGS
     shared = answer(ask(spread(known), lambda b: ask_for_strings(b, n_merges), ["anchor", "doc_id", "at", "transform"]),
-                    shared_strings, "strings")
+                    shared_strings, n_merges, "strings")
     answered = (blocks.join(known.select("path", F.col("answers").alias("known")), "path", "left")
                 .join(shared.select("path", F.col("answers").alias("shared")), "path", "left"))
     return spread(answered).mapInArrow(
