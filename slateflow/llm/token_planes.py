@@ -36,8 +36,8 @@ BLOCK_IDS = 1 << 18
 END_ID = 2
 FOOTER = struct.Struct("<QQI4s")
 MAGIC = b"TPL1"
-#: Words whose ids a task remembers, and text it splits at a time.
-CACHED_WORDS = 300_000
+#: Words whose ids a task remembers before it drops those not seen since, and text it splits at a time.
+CACHED_WORDS = 200_000
 SLICE_BYTES = 4 << 20
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("start", "<u8"), ("n_tokens", "<u8")])
 
@@ -165,6 +165,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def pieces(self, texts: pa.Array) -> pa.Array:
         """Lists of pieces, some of them empty."""
@@ -179,8 +180,9 @@ class WordEncoder:
         n_pieces = pc.list_value_length(pieces).to_numpy().astype(np.int64)
         coded = pc.dictionary_encode(pc.list_flatten(pieces))
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        if len(self.known) > CACHED_WORDS:  # words that come again move on from older to known
+            self.older, self.known = self.known, {}
+        self.known.update((w, self.older[w]) for w in distinct if w in self.older)
         new = [w for w in distinct if w not in self.known]
         for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False),
                               strict=True):
