@@ -37,8 +37,6 @@ SHARD_ENTRIES = 1 << 20
 ADDED = 0.1
 #: Taken off every bigram count and given to the unigram model.
 DISCOUNT = 0.75
-#: Bigrams seen less often than this are left to the unigram model.
-LEAST_COUNT = 2
 #: A context with more than this share of all tokens is spread over all shards.
 HOT_SHARE = 1e-4
 #: Steps of log10 probability in one byte; 0 stands for an unknown bigram.
@@ -235,7 +233,7 @@ def answer_pairs(asked: DataFrame, hot: dict[int, int], folder: str) -> DataFram
         total = np.bincount(of_key, seen, len(distinct))
         is_hot = np.isin(distinct, np.fromiter(hot, np.uint64, len(hot)))
         total[is_hot] = [hot[c] for c in distinct[is_hot].tolist()]
-        kept = seen >= LEAST_COUNT
+        kept = seen > 0  # the others occur in held-out texts only
         probability = (seen[kept] - DISCOUNT) / total[of_key[kept]]
         taken = np.bincount(of_key[kept], probability, len(distinct))
         used = np.flatnonzero(np.bincount(of_key[kept], minlength=len(distinct)))

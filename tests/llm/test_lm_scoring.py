@@ -8,7 +8,7 @@ import pytest
 
 from slateflow.llm import lm_scoring
 from slateflow.llm.elias_fano import EliasFano
-from slateflow.llm.lm_scoring import ADDED, BYTE_STEP, DISCOUNT, LEAST_COUNT, score_texts
+from slateflow.llm.lm_scoring import ADDED, BYTE_STEP, DISCOUNT, score_texts
 
 
 def brute_force(docs):
@@ -20,7 +20,7 @@ def brute_force(docs):
         if not held[d]:
             ones.update(words)
             pairs.update(zip([0, *words], words, strict=False))
-    seen = {(v, w): (n - DISCOUNT) / ones[v] for (v, w), n in pairs.items() if n >= LEAST_COUNT}
+    seen = {(v, w): (n - DISCOUNT) / ones[v] for (v, w), n in pairs.items()}
     taken = Counter()
     for (v, _), p in seen.items():
         taken[v] += p
@@ -53,6 +53,16 @@ def test_scores_match_brute_force(documents, odd_docs, monkeypatch, entries, hot
     assert better > 0
 
 
+def test_pairs_seen_once_raise_the_score(rows):
+    held, *training = sorted(range(20), key=lambda d: zlib.crc32(str(d).encode()) % 10)[:3]
+    docs = {held: "red fox", training[0]: "red fox", training[1]: "blue owl"}
+    df = rows("doc_id bigint, text string", *[{"doc_id": d, "text": t} for d, t in docs.items()])
+    found = {r.doc_id: r for r in score_texts(df).collect()}
+    assert [found[d].held_out for d in docs] == [True, False, False]
+    assert abs(found[held].score - brute_force(docs.items())[held][-1]) <= 3 * BYTE_STEP
+    assert found[held].score > found[held].base_score + 0.5
+
+
 def test_null_ids_and_empty_table(rows):
     df = rows("doc_id bigint, text string", {"text": "a b"}, {"doc_id": 2, "text": "a b"}, {"doc_id": 2})
     assert sorted(((r.doc_id, r.n_tokens) for r in score_texts(df).collect()), key=str) == [(2, 1), (2, 3), (None, 3)]
