@@ -50,8 +50,9 @@ SHARD_TASKS = 10_000
 STRETCH = 1 << 16
 #: An anchor in more places than this is looked up string by string.
 COMMON_PLACES = 4096
-# Bytes that UTF-8 never uses: beyond a document's ends, and in place of an anchor.
-OUTSIDE, ANCHOR = 0xFE, 0xFF
+# Bytes that UTF-8 never uses: in place of byte 0, which ends strings in a transform,
+# beyond a document's ends, and in place of an anchor.
+NUL, OUTSIDE, ANCHOR = 0xFD, 0xFE, 0xFF
 
 _random = np.random.default_rng(20)
 BYTE_HASH = _random.integers(1, 1 << 63, 256).astype(np.uint64)
@@ -113,6 +114,7 @@ def surroundings(data: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.n
     around = np.concatenate((np.arange(-REACH, 0), [0], np.arange(CORE, CORE + REACH)))
     at = places[:, None] + around
     out = data[np.clip(at, 0, len(data) - 1)]
+    out[out == 0] = NUL
     out[(at < start[:, None]) | (at >= end[:, None])] = OUTSIDE
     out[:, REACH] = ANCHOR
     return out

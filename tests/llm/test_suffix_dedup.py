@@ -31,7 +31,7 @@ def check(df):
 
 
 def made_up_docs(rows):
-    """Random words with a line that most texts share, passages of many lengths, and periodic text."""
+    """Random words with a line that most texts share, passages of many lengths, NULs, and periodic text."""
     random = np.random.default_rng(4)
     words = ["".join(map(chr, random.integers(97, 123, n))) for n in random.integers(2, 9, 400)]
     text = lambda n: " ".join(random.choice(words, n))
@@ -39,6 +39,7 @@ def made_up_docs(rows):
     docs = [text(int(random.integers(0, 60))) + line + text(20) for _ in range(40)]
     docs += [text(10) + passage[a:a + n] + text(10) for a, n in random.integers(1, 400, (40, 2))]
     docs += ["ab" * 300, "b" + "ab" * 70, "x" * 99, "x" * 100, "x" * 101, passage, passage[:-1], "é" * 200]
+    docs += [text(10) + "\0" * n + passage[a:a + 130] + "\0" + text(10) for a, n in random.integers(1, 400, (20, 2)) % [400, 4]]
     return rows("doc_id bigint, text string", *[{"doc_id": i, "text": t} for i, t in enumerate(docs)])
 
 
