@@ -35,13 +35,16 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, so that large ones weigh less."""
-    return mix_sources(docs).select("doc.*")
+    """Repeat documents of small sources, up to twice, so that large ones weigh less.
+
+    ``order`` is each copy's place in the mix.
+    """
+    return mix_sources(docs).select("doc.*", F.struct("block", "place").alias("order"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and report what they hold."""
-    return tokenize(docs, default_tokenizer())
+    """Write token files in the order of the mix and report what they hold."""
+    return tokenize(docs, default_tokenizer(), order_col="order")
 
 
 STAGES = [

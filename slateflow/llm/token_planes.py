@@ -217,19 +217,23 @@ def slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordB
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id",
-                      text_col: str = "text", end_id: int = END_ID, planes: int = 4) -> DataFrame:
-    """Encode all texts and write their ids, in ascending id order, to files in ``folder``.
+                      text_col: str = "text", end_id: int = END_ID, planes: int = 4,
+                      order_col: str | None = None) -> DataFrame:
+    """Encode all texts and write their ids, in ascending order of ``order_col``, to files in ``folder``.
 
     Returns the list of files: ``(part, path, n_ids, start)``, where ``start``
-    counts the ids in all earlier files. Texts are dealt by ranges of the id, so
-    files are written in parallel and none is sorted as a whole.
+    counts the ids in all earlier files. Texts are dealt by ranges of ``order_col``,
+    by default the document's id, so files are written in parallel and none is
+    sorted as a whole.
 
-    Null and empty texts get the end id alone. Rows with a null id come first
-    and are stored under the smallest long. Rows that repeat an id stay next to
-    each other. Other columns are ignored; an empty table may write empty files.
+    Null and empty texts get the end id alone. Rows with a null id are stored
+    under the smallest long. In the order of ids they come first, and rows that
+    repeat an id stay next to each other. Other columns are ignored; an empty table may write empty files.
     """
-    ordered = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    doc_id = F.col(id_col).cast("bigint")
+    ordered = docs.select(doc_id.alias("doc_id"), F.col(text_col).alias("text"),
+                          (F.col(order_col) if order_col else doc_id).alias("order"))
+    ordered = ordered.repartitionByRange("order").sortWithinPartitions("order").select("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
