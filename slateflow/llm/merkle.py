@@ -11,13 +11,15 @@ parent. Levels are written to the shared folder, so none is computed twice.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slateflow.llm.storage import stored
 
+#: Levels whose proofs are joined in one plan before they are written.
+JOINED_LEVELS = 4
+PROOF = "array<struct<before:binary,after:binary>>"
+
 
 def digest(data: Column) -> Column:
     """SHA-256 of binary hashes, taken over their lower-case hex text."""
@@ -84,36 +86,39 @@ def with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     return level.select(*nodes.columns, F.concat(*before).alias("before"), F.concat(*after).alias("after"))
 
 
-def prove(leaves: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
-    """Proofs of all leaves ``(tree, key, hash, ...)`` within their trees, and the roots of the trees.
+def climb(leaves: DataFrame, fanout: int) -> list[DataFrame]:
+    """All levels of the trees over ``leaves(tree, key, hash, ...)``, with each node's siblings.
 
-    The first table has the columns of ``leaves`` and ``proof``, an array of
-    ``(before, after)`` from the leaf up; the second has ``tree`` and ``hash``.
+    The last level has one node for each tree. Trees that are finished before stay as they are.
     """
     nodes = stored(numbered(leaves), "manifest-leaves")
     most = nodes.agg(F.max("size")).first()[0] or 1
     levels = [stored(with_siblings(nodes, fanout), "manifest-level")]
     while most > 1:
-        first = levels[-1].where((F.col("size") > 1) & (F.col("at") % fanout == 0))
-        nodes = first.select("tree", F.floor(F.col("at") / fanout).alias("at"),
-                             F.ceil(F.col("size") / fanout).alias("size"),
-                             digest(F.concat("hash", "after")).alias("hash"))
+        joined = F.when(F.col("size") > 1, digest(F.concat("hash", "after"))).otherwise(F.col("hash"))
+        nodes = levels[-1].where(F.col("at") % fanout == 0).select(
+            "tree", F.floor(F.col("at") / fanout).alias("at"), F.ceil(F.col("size") / fanout).alias("size"),
+            joined.alias("hash"))
         levels.append(stored(with_siblings(nodes, fanout), "manifest-level"))
         most = -(-most // fanout)
-    roots = reduce(DataFrame.union, [level.where("size = 1").select("tree", "hash") for level in levels])
-
-    # from the top down, each level's nodes put their own siblings before their parent's proof
-    nothing = F.array().cast("array<struct<before:binary,after:binary>>")
-    proofs = None
-    for level in reversed(levels):
-        proven = level.withColumn("proof", F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(nothing))
-        if proofs is not None:
-            above = proofs.select(F.col("tree").alias("of"), F.col("at").alias("parent"), F.col("proof").alias("rest"))
-            proven = proven.join(above, F.col("tree").eqNullSafe(F.col("of")) & (F.col("size") > 1)
-                                 & (F.floor(F.col("at") / fanout) == F.col("parent")), "left")
-            proven = proven.withColumn("proof", F.concat("proof", F.coalesce("rest", nothing)))
-        proofs = proven
-    return proofs.select(*leaves.columns, "proof"), roots
+    return levels
+
+
+def descend(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
+    """The leaves with what ``above(tree, at, proof, top)`` says of their trees, and whole proofs.
+
+    Going down, each node puts its own siblings before its parent's proof.
+    """
+    nothing = F.array().cast(PROOF)
+    for height in reversed(range(len(levels))):
+        parents = above.select(F.col("tree").alias("of"), F.col("at").alias("parent"), F.col("proof").alias("rest"), "top")
+        own = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(nothing)
+        above = (levels[height].join(parents, F.col("tree").eqNullSafe(F.col("of"))
+                                     & (F.floor(F.col("at") / fanout) == F.col("parent")))
+                 .withColumn("proof", F.concat(own, "rest")).drop("of", "parent", "rest"))
+        if height and height % JOINED_LEVELS == 0:
+            above = stored(above, "manifest-proofs")
+    return above
 
 
 def manifest(rows: DataFrame, columns: list[str], id_col: str = "doc_id", group_col: str = "lang",
@@ -132,10 +137,11 @@ def manifest(rows: DataFrame, columns: list[str], id_col: str = "doc_id", group_
     leaves = rows.select(F.struct(*[rows[c] for c in carry or [id_col]]).alias("row"),
                          rows[group_col].alias("tree"), rows[id_col].alias("key"),
                          row_hash([rows[c] for c in columns]).alias("hash"))
-    proven, roots = prove(stored(leaves, "manifest-rows"), fanout)
-    groups, root = prove(roots.select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "hash"), fanout)
-    groups = groups.crossJoin(F.broadcast(root.select(F.col("hash").alias("root"))))  # one row
-    groups = groups.select(F.col("key").alias("group"), F.col("hash").alias("subroot"), "root",
-                           F.col("proof").alias("rest"))
-    return (proven.join(groups, F.col("tree").eqNullSafe(F.col("group")))
-            .select("row", F.col("hash").alias("leaf"), "subroot", "root", F.concat("proof", "rest").alias("proof")))
+    levels = climb(stored(leaves, "manifest-rows"), fanout)
+    groups = climb(levels[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("key"), "hash"), fanout)
+    no_steps = F.array().cast(PROOF).alias("proof")
+    root = groups[-1].select("tree", "at", no_steps, F.col("hash").alias("top"))
+    subroots = descend(groups, root, fanout).select(
+        F.col("key").alias("tree"), F.lit(0).alias("at"), "proof",
+        F.struct(F.col("hash").alias("subroot"), F.col("top").alias("root")).alias("top"))
+    return descend(levels, subroots, fanout).select("row", F.col("hash").alias("leaf"), "top.subroot", "top.root", "proof")
