@@ -252,8 +252,12 @@ REPORT_COLUMNS = ("gaps bigint, blank bigint, duplicate bigint, truncated bigint
 
 def report_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each conversation from its edits in order."""
+    id_type = None
+
     def edits():
+        nonlocal id_type
         for batch in batches:
+            id_type = batch.schema[0].type
             yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
     for conversation, rows in groupby(edits(), key=lambda row: row[0]):
@@ -278,9 +282,9 @@ def report_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first_turn = turn if first_turn is None else first_turn
                 last_turn, turns = turn, turns + 1
         gaps = last_turn - first_turn + 1 - turns if turns else 0
-        values = [conversation, gaps, *count.values(), illegal, cost, "".join(audit), digest.hexdigest()]
+        values = [gaps, *count.values(), illegal, cost, "".join(audit), digest.hexdigest()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([v]) for v in values],
+            [pa.array([conversation], id_type), *(pa.array([v]) for v in values)],
             ["id", "gaps", *count, "illegal", "cost", "audit", "repaired_sha256"])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateflow.llm import decontaminate as D
+from slateflow.llm import toxicity as T
 from slateflow.llm.exact_dedup import exact_duplicates
 from slateflow.llm.line_quality import THRESHOLD, held_out, quality_score, train
 from slateflow.llm.lm_scoring import score_texts
@@ -88,6 +89,15 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    scored = docs.select("doc_id", fold.alias("held_out"),
+                         T.toxicity(F.col("text"), T.train(docs, labels.where(~fold))).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= T.THRESHOLD).cast("int"))
+
+
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that occurred before."""
     return remove_repeats(read_table(spark, tables_dir, "documents"))
