@@ -31,6 +31,11 @@ class BanditConfig:
     # that are only rounding noise count as 0, however large the cells are.
     singular_tolerance: float = 1e-12
 
+    @property
+    def rounding_noise(self) -> float:
+        """What rounding the stored cells can make of a pivot that is really 0."""
+        return 4 ** (self.d - 1) * 0.5 * 10 ** -self.model_decimals
+
     @property
     def d(self) -> int:
         return len(self.user_features) + len(self.product_features)

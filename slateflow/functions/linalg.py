@@ -135,6 +135,29 @@ def inverse_and_det(a: str, d: int) -> str:
     return let(done, split)
 
 
+def least_pivot(a: str, d: int) -> str:
+    """The smallest pivot of a symmetric matrix when each step takes the largest one left.
+
+    No cell exceeds the largest pivot of a positive semidefinite matrix, so a
+    step at most quadruples an error that all cells start with. A true pivot of
+    0 therefore stays below ``4 ** (d - 1)`` times that error.
+    """
+    acc, step = _var("acc"), _var("step")
+
+    def eliminate(k: str) -> str:
+        pivot = _cell(f"{acc}.m", k, k)
+        row, x, j = _var("row"), _var(), _var("j")
+        rest = (f"transform({acc}.m, {row} -> transform({row}, ({x}, {j}) -> "
+                f"{x} - {_at(row, k)} * coalesce(try_divide({_cell(f'{acc}.m', k, j)}, {pivot}), 0D)))")
+        return f"named_struct('m', {rest}, 'least', least({acc}.least, {pivot}))"
+
+    i = _var("i")
+    largest = (f"array_max(transform(sequence(0, {d - 1}), {i} -> "
+               f"named_struct('a', {_cell(f'{acc}.m', i, i)}, 'i', {i}))).i")
+    return (f"aggregate(sequence(1, {d}), named_struct('m', {a}, 'least', double('infinity')), "
+            f"({acc}, {step}) -> {let(largest, eliminate)}).least")
+
+
 def mat_vec(m: str, v: str) -> str:
     """``m @ v`` for an array matrix and array vector."""
     row, a, b, s, x = _var("row"), _var("a"), _var("b"), _var("s"), _var()

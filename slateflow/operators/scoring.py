@@ -18,7 +18,7 @@ def model_checks(models: DataFrame, cfg: BanditConfig) -> DataFrame:
 
     ``a_ok``/``b_ok``: the stored shapes are d x d and d with no null cell;
     ``updatable``: both, so observations can be added; ``model_ok``: also
-    invertible (|det| above the tolerance), so the model can score.
+    invertible (|det| above the tolerance, and not just by rounding), so the model can score.
     ``theta`` is six zeros for an unusable model, as the scoring falls back.
     """
     d = cfg.d
@@ -29,8 +29,11 @@ def model_checks(models: DataFrame, cfg: BanditConfig) -> DataFrame:
     solved = with_flags.withColumn(
         "_gj", F.when(F.col("a_ok"), F.expr(L.inverse_and_det("A_I", d))))
     ok = F.coalesce(F.abs(F.col("_gj.det")) > cfg.singular_tolerance, F.lit(False))
+    # A model that started from zeros never gets full rank, since its product's features
+    # are the same in every observation. Only the rounding of its cells makes it look so.
+    noise = F.expr(f"{L.is_symmetric('A_I', d)} AND {L.least_pivot('A_I', d)} <= {cfg.rounding_noise}D")
     out = solved.withColumns({
-        "invertible": F.col("a_ok") & ok,
+        "invertible": F.when(F.col("a_ok") & ok, ~noise).otherwise(F.lit(False)),
         "updatable": F.col("a_ok") & F.col("b_ok"),
     }).withColumn("model_ok", F.col("invertible") & F.col("b_ok"))
     out = out.withColumn(
