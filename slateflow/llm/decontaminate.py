@@ -12,6 +12,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +83,7 @@ def find_hits(text: str | None, earlier: dict | None, automaton, letters: dict[b
     """Words of ``text`` inside an occurrence of any window, with those that were found ``earlier``."""
     tokens = words(text)
     found = earlier or {"n_words": len(tokens), "n_hit": 0, "items": [], "hits": [], "spans": []}
-    occurrences = list(automaton.iter("".join([letters.get(word, "\0") for word in tokens]))) if tokens else []
+    occurrences = list(automaton.iter("".join(map(letters.get, tokens, repeat("\0"))))) if tokens else []
     if not occurrences:
         return found
     change = np.zeros(len(tokens) + 1, np.int64)

@@ -191,19 +191,19 @@ def build_trie(contexts: np.ndarray, first: np.ndarray, words: np.ndarray, proba
     code = 1 + np.clip(np.round(-np.log10(probability) / BYTE_STEP), 0, 254)
     return {**EliasFano.encode(contexts, "context_"), **EliasFano.encode(first, "pointer_"),
             **EliasFano.encode(of_context << np.uint64(32) | words, "word_"),
-            "probability": code.astype(np.uint8), "backoff": backoff.astype(np.float16)}
+            "probability": code.astype(np.uint8), "backoff": np.log10(backoff).astype(np.float16)}
 
 
 def search_trie(trie: dict[str, np.ndarray], contexts: np.ndarray, sizes: np.ndarray,
                 words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability bytes of the successors, and back-off weights of the contexts, 0 if unknown."""
+    """Probability bytes of the successors, 0 if unknown, and log10 of the contexts' back-off weights."""
     level = EliasFano(trie, "context_")
     if not level.n:
-        return np.zeros(len(words), np.uint8), np.ones(len(contexts), np.float16)
+        return np.zeros(len(words), np.uint8), np.zeros(len(contexts), np.float16)
     at = level.find(contexts)
     known = at < level.n
     known[known] = level[at[known]] == contexts[known]
-    backoff = np.where(known, trie["backoff"][np.minimum(at, level.n - 1)], np.float16(1))
+    backoff = np.where(known, trie["backoff"][np.minimum(at, level.n - 1)], np.float16(0))
     asked = np.flatnonzero(np.repeat(known, sizes))
     context = np.repeat(at, sizes)[asked]
     target = context.astype(np.uint64) << np.uint64(32) | words[asked]
@@ -266,7 +266,7 @@ def score_blocks(counted: DataFrame, answered: DataFrame, hot_backoff: dict[int,
         code, backoff = joined(rows["code"].dropna(), "u1")[0], joined(rows["backoff"].dropna(), "<f2")[0]
         base = (counts + ADDED) / (n_train + ADDED * (n_known + 1))
         first = np.concatenate([a + runs_of(pairs.context[a:b]) for a, b in zip(pairs.edges, pairs.edges[1:], strict=False)])
-        weight = np.repeat(backoff.astype(np.float64), np.diff(first, append=len(code)))
+        weight = np.repeat(10 ** backoff.astype(np.float64), np.diff(first, append=len(code)))
         is_hot = np.isin(pairs.context, hot)
         weight[is_hot] = [hot_backoff[c] for c in pairs.context[is_hot].tolist()]
         of_pair = np.empty((2, len(code)))

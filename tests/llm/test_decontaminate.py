@@ -51,7 +51,7 @@ def test_rows_with_equal_or_null_ids_stay_apart(rows, block_words):
                 {"text": "clean too"}, {"text": "a Short one"}, {"doc_id": 2, "text": "x " * 500_000 + passage})
     found = decontaminate(docs, benchmark, block_words=block_words).select("n_words", "n_hit", "items", "spans").collect()
     assert sorted((r.n_words, r.n_hit, r["items"], len(r.spans)) for r in found) == [
-        (1, 0, [], 0), (40, 40, ["1"], 1), (2, 0, [], 0), (3, 2, ["2"], 1), (500_040, 40, ["1"], 1)]
+        (1, 0, [], 0), (2, 0, [], 0), (3, 2, ["2"], 1), (40, 40, ["1"], 1), (500_040, 40, ["1"], 1)]
     assert drop_contaminated(docs, benchmark, block_words=block_words).count() == 3
 
 
