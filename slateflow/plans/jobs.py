@@ -217,8 +217,9 @@ WHOLE_EVERY = 7
 def slates_after(spark, folders: list[str], rankings: DataFrame) -> DataFrame:
     """The rankings table after the committed rounds in ``folders``, oldest first.
 
-    Starts from the latest whole table, or else from ``rankings``, and applies
-    the later rounds' updates.
+    Starts from the latest whole table, or else from ``rankings``, and merges
+    each customer's last later update into it: one scan and one join, however
+    many rounds are pending. The folders' names must ascend like their rounds.
     """
     later = []
     for folder in reversed(folders):
@@ -226,9 +227,12 @@ def slates_after(spark, folders: list[str], rankings: DataFrame) -> DataFrame:
             rankings = state.read_table(spark, f"{folder}/rankings")
             break
         later.append(folder)
-    for folder in reversed(later):
-        rankings = S.upsert_rankings(rankings, state.read_table(spark, f"{folder}/updates"))
-    return rankings
+    if not later:
+        return rankings
+    updates = state.read_across(spark, later, "updates", "customerId string, product_rankings map<int,string>")
+    if len(later) > 1:
+        updates = updates.groupBy("customerId").agg(F.max_by("product_rankings", "folder").alias("product_rankings"))
+    return S.upsert_rankings(rankings, updates)
 
 
 # ---------------------------------------------------------------- model seeding

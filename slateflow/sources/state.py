@@ -11,6 +11,7 @@ so a failure later recomputes from the shared folder, not from the sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT = "_COMMITTED"
 
@@ -39,6 +40,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_across(spark: SparkSession, folders: list[str], table: str, schema) -> DataFrame:
+    """``table`` of many folders as one scan, with the name of each row's ``folder``.
+
+    The plan does not grow with the number of folders.
+    """
+    rows = spark.read.schema(schema).parquet(*[f"{folder}/{table}" for folder in folders])
+    return rows.withColumn("folder", F.element_at(F.split("_metadata.file_path", "/"), -3))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT}")
 

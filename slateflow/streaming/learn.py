@@ -34,7 +34,7 @@ def start(spark: SparkSession, source: str, rankings: DataFrame, users: DataFram
             return
         _, _, _, stats = jobs.learn_from_pairs(jobs.click_pairs(events), rankings, users,
                                                models, cfg, positions)
-        prev = common.latest_before(spark, out, batch_id)
+        prev = common.latest_before(batch_id)
         if prev is not None:
             stats = LR.add_stats(
                 state.read_table(spark, f"{common.batch_folder(out, prev)}/stats"), stats)

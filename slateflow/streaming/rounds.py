@@ -20,10 +20,13 @@ from slateflow.sources import state
 from slateflow.streaming import common
 
 
-def _state_after(spark: SparkSession, out: str, batches: list[int], rankings: DataFrame,
+def _state_after(spark: SparkSession, out: str, batches: range, rankings: DataFrame,
                  models: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rankings and models after the committed ``batches`` (the stored ones before any)."""
-    folders = [common.batch_folder(out, b) for b in batches]
+    """Rankings and models after the committed ``batches`` (the stored ones before any).
+
+    Only the last few matter, since one of them wrote the whole rankings table.
+    """
+    folders = [common.batch_folder(out, b) for b in batches[-jobs.WHOLE_EVERY:]]
     if folders:
         models = state.read_table(spark, f"{folders[-1]}/models")
     return jobs.slates_after(spark, folders, rankings), models
@@ -40,10 +43,9 @@ def start(spark: SparkSession, source: str, rankings: DataFrame, users: DataFram
         events = common.new_events(spark, batch, target)
         if events is None:
             return
-        done = [b for b in common.committed_batches(spark, out) if b < batch_id]
-        r, m = _state_after(spark, out, done, rankings, models)
+        r, m = _state_after(spark, out, range(batch_id), rankings, models)
         jobs.run_round(spark, target, r, users, m, events, cfg, attribution=attribution,
-                       whole=(len(done) + 1) % jobs.WHOLE_EVERY == 0)
+                       whole=(batch_id + 1) % jobs.WHOLE_EVERY == 0)
 
     return (common.click_stream(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(write_batch)
@@ -61,12 +63,9 @@ def current_state(spark: SparkSession, folder: str, rankings: DataFrame,
 def round_metrics(spark: SparkSession, folder: str) -> DataFrame | None:
     """One metrics row per committed round, with its micro-batch id."""
     out = f"{folder}/rounds"
-    parts = [state.read_table(spark, f"{common.batch_folder(out, b)}/metrics")
-             .select(F.lit(b).cast("bigint").alias("batch_id"), "*")
-             for b in common.committed_batches(spark, out)]
-    if not parts:
+    folders = [common.batch_folder(out, b) for b in common.committed_batches(spark, out)]
+    if not folders:
         return None
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    found = state.read_across(spark, folders, "metrics", jobs.ROUND_METRICS)
+    batch_id = F.regexp_extract("folder", r"\d+$", 0).cast("bigint").alias("batch_id")
+    return found.select(batch_id, "*").drop("folder")
