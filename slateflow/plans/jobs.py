@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from slateflow.config import BanditConfig, DEFAULT_CONFIG
@@ -118,14 +118,13 @@ def learn_from_pairs(pairs: DataFrame, rankings: DataFrame, users: DataFrame,
     return positions, entries, obs, LR.sufficient_stats(obs, cfg)
 
 
-def stats_metrics(stats: DataFrame) -> DataFrame:
-    """Learning-pass metrics read off the per-product statistics, as one row."""
-    return stats.agg(
-        (F.lit(100.0) * F.try_divide(F.sum("rewards").cast("double"),
-                                     F.sum("observations").cast("double"))).alias("ctr"),
-        F.count("*").alias("products_updated"),
-        F.coalesce(F.sum("observations"), F.lit(0)).alias("total_interactions"),
-        F.coalesce(F.sum("rewards"), F.lit(0)).alias("positive_rewards"))
+def stats_metrics() -> list[Column]:
+    """Learning-pass metrics as aggregates over the per-product statistics."""
+    return [(F.lit(100.0) * F.try_divide(F.sum("rewards").cast("double"),
+                                         F.sum("observations").cast("double"))).alias("ctr"),
+            F.count("*").alias("products_updated"),
+            F.coalesce(F.sum("observations"), F.lit(0)).alias("total_interactions"),
+            F.coalesce(F.sum("rewards"), F.lit(0)).alias("positive_rewards")]
 
 
 ROUND_METRICS = ("ctr double, avg_click_position double, avg_improvement double, "
@@ -134,24 +133,6 @@ ROUND_METRICS = ("ctr double, avg_click_position double, avg_improvement double,
                  "products bigint, reranked_users bigint")
 
 
-def round_metrics(pairs: DataFrame, old_positions: DataFrame, new_positions: DataFrame,
-                  ranked: DataFrame, stats: DataFrame, users: DataFrame,
-                  models: DataFrame) -> DataFrame:
-    """The eleven metrics of one round as one row, from its written tables."""
-    creditable = pairs.where(F.col("item_id").isNotNull())
-    found = {}
-    for part in (
-        stats_metrics(stats),
-        M.click_moves(creditable, old_positions, new_positions),
-        ranked.agg(F.avg(F.abs(F.col("position") - F.col("new_position"))).alias("avg_rank_change"),
-                   F.count_distinct("customerId").alias("reranked_users")),
-        users.agg(F.count("*").alias("users")), models.agg(F.count("*").alias("products")),
-    ):
-        found |= part.first().asDict()
-    names = [field.split()[0] for field in ROUND_METRICS.split(", ")]
-    return pairs.sparkSession.createDataFrame([tuple(found[n] for n in names)], ROUND_METRICS)
-
-
 def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
               models: DataFrame, events: DataFrame, cfg: BanditConfig = DEFAULT_CONFIG,
               attribution: str = "reranked", whole: bool = True) -> dict[str, DataFrame]:
@@ -162,7 +143,8 @@ def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
     ``"served"`` credits clicks to the stored slates the customers saw,
     learns, and then re-ranks with the new models. ``events`` must already
     be de-duplicated. Every intermediate that is used twice is written to
-    the round's folder once and read back.
+    the round's folder once and read back. Counts and sums for the metrics are
+    observed while the tables are written, so they cost no further pass.
 
     ``updates`` holds the re-ranked slates. With ``whole`` the round also writes
     the whole rankings table; without, ``slates_after`` puts it together.
@@ -174,13 +156,21 @@ def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
                for n in ("pairs", "ranked", "updates", "stats", "models", "metrics")}
         return out | {"rankings": slates_after(spark, [folder], rankings)}
 
-    def write(name: str, table: DataFrame) -> DataFrame:
-        return state.write_table(table, f"{folder}/{name}")
+    found = {}
+
+    def write(name: str, table: DataFrame, *measures: Column) -> DataFrame:
+        if not measures:
+            return state.write_table(table, f"{folder}/{name}")
+        seen = Observation()
+        written = state.write_table(table.observe(seen, *measures), f"{folder}/{name}")
+        found.update(seen.get)
+        return written
 
     def rerank_with(these_models: DataFrame) -> tuple[DataFrame, DataFrame]:
         ranked = rerank(rankings, users, these_models, cfg, active=active).ranked
-        ranked = write("ranked", ranked.select("customerId", "position", "new_position", "productCode"))
-        return ranked, write("updates", S.pack_rankings(ranked))
+        ranked = write("ranked", ranked.select("customerId", "position", "new_position", "productCode"),
+                       F.avg(F.abs(F.col("position") - F.col("new_position"))).alias("avg_rank_change"))
+        return ranked, write("updates", S.pack_rankings(ranked), F.count("*").alias("reranked_users"))
 
     pairs = write("pairs", click_pairs(events))
     active = pairs.select(F.col("user_id").alias("customerId")).distinct()
@@ -189,18 +179,21 @@ def run_round(spark, folder: str, rankings: DataFrame, users: DataFrame,
     if attribution == "reranked":
         ranked, updates = rerank_with(models)
         slates = updates
-    stats = write("stats", learn_from_pairs(pairs, slates, users, models, cfg)[3])
-    new_models = write("models", LR.apply_stats(models, stats, cfg))
+    stats = write("stats", learn_from_pairs(pairs, slates, users, models, cfg)[3], *stats_metrics())
+    new_models = write("models", LR.apply_stats(models, stats, cfg), F.count("*").alias("products"))
     if attribution == "served":
         ranked, updates = rerank_with(new_models)
 
     new_positions = S.first_positions(ranked.select(
         "customerId", F.col("new_position").alias("position"), "productCode"))
-    metrics = round_metrics(pairs, stored_positions, new_positions, ranked, stats, users, models)
+    creditable = pairs.where(F.col("item_id").isNotNull())
+    found |= M.click_moves(creditable, stored_positions, new_positions).first().asDict()
+    found["users"] = users.count()
     if attribution == "served":  # clicks were credited to where the customers saw the product
-        seen = M.avg_click_position(FB.locate_events(
-            pairs.where(F.col("item_id").isNotNull()), stored_positions)).first()[0]
-        metrics = metrics.withColumn("avg_click_position", F.lit(seen).cast("double"))
+        found["avg_click_position"] = M.avg_click_position(
+            FB.locate_events(creditable, stored_positions)).first()[0]
+    names = [field.split()[0] for field in ROUND_METRICS.split(", ")]
+    metrics = spark.createDataFrame([tuple(found[n] for n in names)], ROUND_METRICS)
     metrics = write("metrics", metrics)
     new_rankings = S.upsert_rankings(rankings, updates)
     if whole:

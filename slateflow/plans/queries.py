@@ -249,12 +249,14 @@ def learn_then_rerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn from every click on the stored slates, then re-rank the active customers.
 
     One row per entry of each re-ranked slate with its new position and the
-    scores under the learned models.
+    scores under the learned models. The click log is read once: the counted
+    clicks that are learned from also name the active customers.
     """
     t = _load(spark, tables_dir)
-    learned = _stored_learning(t)
-    r = jobs.rerank(t.rankings, t.users, learned.models, CFG,
-                    active=S.active_users(t.clicks))
+    pairs = _publish(spark, "learn_then_rerank", None, pairs=jobs.click_pairs(_events(t)))["pairs"]
+    stats = jobs.learn_from_pairs(pairs, t.rankings, t.users, t.models, CFG)[3]
+    r = jobs.rerank(t.rankings, t.users, LR.apply_stats(t.models, stats, CFG), CFG,
+                    active=pairs.select(F.col("user_id").alias("customerId")).distinct())
     return r.ranked.select(
         "customerId", F.col("new_position").alias("position"), "productCode",
         "raw_score", "uncertainty", "ucb_score")
