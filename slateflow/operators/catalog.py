@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,60 +78,77 @@ def repaired_slates(rankings: DataFrame, entries: DataFrame) -> DataFrame:
         .alias("product_rankings"), F.coalesce("removed", F.lit(0)).alias("removed"))
 
 
-#: Products that one pass scores, which bounds what each task is sent.
-PRODUCT_BLOCK = 100_000
+#: Products in one stored file. A task holds one file's scores for 256 users at a time.
+PRODUCT_BLOCK = 8192
 
 
-def best_products(users: DataFrame, prepared: DataFrame, cfg: BanditConfig, k: int,
+def _stored_products(prepared: DataFrame, cfg: BanditConfig, folder: str, block: int) -> list[str]:
+    """Write the products as files of ``block`` rows, and return their paths by product code."""
+    empty = lambda n: F.array(*[F.lit(0.0)] * n)
+    rows = prepared.select(
+        "productCode", F.array(*cfg.product_features).alias("features"), "model_ok",
+        F.when(F.col("model_ok"), F.col("theta")).otherwise(empty(cfg.d)).alias("theta"),
+        F.when(F.col("model_ok"), F.col("spread_weights")).otherwise(empty(len(upper_pairs(cfg.d)))).alias("weights"))
+    rows.orderBy("productCode").write.mode("overwrite").option("maxRecordsPerFile", block).parquet(folder)
+    files = prepared.sparkSession.read.parquet(folder).groupBy(F.col("_metadata.file_path").alias("path"))
+    return [r.path for r in files.agg(F.min("productCode").alias("first")).orderBy("first").collect()]
+
+
+def _best_of(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of each row's ``k`` highest scores, best first; the first column wins a tie."""
+    k = min(k, scores.shape[1])
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, ties = scores > least, scores == least
+    kept = above | (ties & (np.cumsum(ties, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    columns = np.nonzero(kept)[1].reshape(len(scores), k)
+    order = np.argsort(-np.take_along_axis(scores, columns, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(columns, order, axis=1)
+
+
+def best_products(users: DataFrame, prepared: DataFrame, cfg: BanditConfig, folder: str,
                   block: int = PRODUCT_BLOCK) -> DataFrame:
-    """The ``k`` products with the highest upper-confidence score for each user.
+    """The products with the highest upper-confidence score for each user, from the whole catalog.
 
-    Every user is scored with every product, as matrix products over blocks of
-    users and blocks of products. Only each block's best ``k`` leave a task, and a
-    window picks the best of all blocks. Ties go by product code.
+    ``users`` have complete features, how many products are ``wanted`` and an array
+    of ``excluded`` product codes. Ties go by product code. Products are written
+    to ``folder``, which must be shared: a task reads them file by file and keeps
+    the best so far, so neither the driver nor a task ever holds the catalog.
     """
-    pairs = upper_pairs(cfg.d)
-    n_users = len(cfg.user_features)
-    products = prepared.select("productCode", F.array(*cfg.product_features).alias("features"),
-                               "model_ok", "theta", "spread_weights").orderBy("productCode")
-
-    def scorer(codes: np.ndarray, features: np.ndarray, usable: np.ndarray, theta: np.ndarray,
-               weights: np.ndarray):
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+    files, pairs, n_users = _stored_products(prepared, cfg, folder, block), upper_pairs(cfg.d), len(cfg.user_features)
+
+    def scores_of(own: np.ndarray, products: pa.Table) -> np.ndarray:
+        matrix = lambda name: products[name].combine_chunks().flatten().to_numpy().reshape(len(products), -1)
+        features, theta, weights = matrix("features"), matrix("theta"), matrix("weights")
+        x = [own[:, i, None] if i < n_users else features[None, :, i - n_users] for i in range(cfg.d)]
+        raw = sum(x[i] * theta[:, i] for i in range(cfg.d))
+        spread = sum(weights[:, n] * (x[i] * x[j]) for n, (i, j) in enumerate(pairs))
+        return raw + cfg.alpha * np.sqrt(np.maximum(spread, 0))  # an unusable model has zeros only
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own, k = batch[list(cfg.user_features)].to_numpy(float), int(batch["wanted"].max())
+            best, codes = np.empty((len(batch), 0)), np.empty((len(batch), 0), object)
+            for path in files:
+                store, local = fs.FileSystem.from_uri(path)
+                products = parquet.read_table(local, filesystem=store)
+                names = products["productCode"].to_numpy()
+                column = {name: i for i, name in enumerate(names)}
+                parts = []
                 for first in range(0, len(batch), 256):
-                    part = batch.iloc[first:first + 256]
-                    own = part[list(cfg.user_features)].to_numpy(float)
-                    x = [own[:, i, None] if i < n_users else features[None, :, i - n_users] for i in range(cfg.d)]
-                    raw = sum(x[i] * theta[:, i] for i in range(cfg.d))
-                    spread = sum(weights[:, n] * (x[i] * x[j]) for n, (i, j) in enumerate(pairs))
-                    ucb = np.where(usable, raw + cfg.alpha * np.sqrt(np.maximum(spread, 0)), 0.0)
-                    order = np.argsort(-np.round(ucb, cfg.score_decimals), axis=1, kind="stable")[:, :k]
-                    yield pd.DataFrame({
-                        "customerId": np.repeat(part["customerId"].to_numpy(), order.shape[1]),
-                        "productCode": codes[order].ravel(),
-                        "ucb_score": np.take_along_axis(ucb, order, axis=1).ravel()})
-        return score
-
-    found, rows = None, []
-
-    def add(rows: list, found: DataFrame | None) -> DataFrame:
-        usable = np.array([r.model_ok for r in rows])
-        matrix = lambda values, width: np.array([v if ok else [0.0] * width for v, ok in zip(values, usable, strict=True)])
-        score = scorer(np.array([r.productCode for r in rows], object), np.array([r.features for r in rows]), usable,
-                       matrix([r.theta for r in rows], cfg.d), matrix([r.spread_weights for r in rows], len(pairs)))
-        best = users.select("customerId", *cfg.user_features).mapInPandas(
-            score, "customerId string, productCode string, ucb_score double")
-        return best if found is None else found.unionAll(best)
-
-    for row in products.toLocalIterator():
-        rows.append(row)
-        if len(rows) == block:
-            found, rows = add(rows, found), []
-    if rows:
-        found = add(rows, found)
-    if found is None:
-        found = users.sparkSession.createDataFrame([], "customerId string, productCode string, ucb_score double")
-    order = Window.partitionBy("customerId").orderBy(F.round("ucb_score", cfg.score_decimals).desc(), "productCode")
-    return (found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-            .select("customerId", "position", "productCode", "ucb_score"))
+                    ucb = scores_of(own[first:first + 256], products)
+                    for row, excluded in enumerate(batch["excluded"].iloc[first:first + 256]):
+                        ucb[row, [column[code] for code in excluded if code in column]] = -np.inf
+                    top = _best_of(np.round(ucb, cfg.score_decimals), k)
+                    parts.append((np.take_along_axis(ucb, top, axis=1), names[top]))
+                # products seen before come first by code, so they win ties here too
+                best = np.hstack([best, np.vstack([p[0] for p in parts])])
+                codes = np.hstack([codes, np.vstack([p[1] for p in parts])])
+                top = _best_of(np.round(best, cfg.score_decimals), k)
+                best, codes = np.take_along_axis(best, top, axis=1), np.take_along_axis(codes, top, axis=1)
+            found = (np.arange(best.shape[1]) < batch["wanted"].to_numpy()[:, None]) & (best > -np.inf)
+            user, place = np.nonzero(found)
+            yield pd.DataFrame({"customerId": batch["customerId"].to_numpy()[user], "position": place + 1,
+                                "productCode": codes[found], "ucb_score": best[found]})
+
+    return users.select("customerId", *cfg.user_features, "wanted", "excluded").mapInPandas(
+        score, "customerId string, position int, productCode string, ucb_score double")

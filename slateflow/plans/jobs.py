@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from slateflow.config import BanditConfig, DEFAULT_CONFIG
-from slateflow.functions.dates import utc_date
+from slateflow.functions import linalg as L
+from slateflow.functions.dates import MICROS_PER_DAY, utc_date
 from slateflow.operators import feedback as FB
 from slateflow.operators import learning as LR
 from slateflow.operators import metrics as M
@@ -232,7 +233,6 @@ def slates_after(spark, folders: list[str], rankings: DataFrame) -> DataFrame:
 
 def cold_models(catalog: DataFrame, cfg: BanditConfig = DEFAULT_CONFIG) -> DataFrame:
     """A new model (identity A, zero b) for every catalog product."""
-    from slateflow.functions import linalg as L
     return catalog.select("productCode", *cfg.product_features,
                           F.expr(L.identity(cfg.d)).alias("A_I"),
                           F.expr(L.zeros(cfg.d)).alias("b_i"))
@@ -248,6 +248,49 @@ def seed_models(models: DataFrame, catalog: DataFrame,
     return models.unionByName(cold_models(new, cfg))
 
 
+def age_days(clicks: DataFrame) -> Column:
+    """Days from ``received_time`` to the latest one of the whole log."""
+    latest = clicks.agg(F.max(F.unix_micros("received_time"))).first()[0]
+    return (F.lit(latest) - F.unix_micros("received_time")) / MICROS_PER_DAY
+
+
+def rebuild_models(clicks: DataFrame, rankings: DataFrame, users: DataFrame, models: DataFrame,
+                   half_life: float, cfg: BanditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Models from nothing but clicks that lose half their weight every ``half_life`` days.
+
+    Weights take the place of click counts, so this is one pass of learning.
+    """
+    events = FB.creditable(FB.distinct_events(clicks, "user_id", "item_id", "received_time"))
+    pairs = events.groupBy("user_id", "item_id").agg(
+        F.sum(F.pow(F.lit(0.5), age_days(clicks) / half_life)).alias("clicks"))
+    positions = S.first_positions(S.explode_rankings(rankings))
+    entries = FB.examined_entries(rankings, FB.clicks_by_position(pairs, positions))
+    features = models.select("productCode", *cfg.product_features)
+    stats = LR.sufficient_stats(SC.attach_context(entries, users, features, cfg).where("complete"), cfg)
+    return features.join(stats, "productCode", "left").select(
+        *features.columns,
+        F.expr(f"coalesce({L.add_matrices(L.identity(cfg.d), 'xx')}, {L.identity(cfg.d)})").alias("A_I"),
+        F.expr(f"coalesce(rx, {L.zeros(cfg.d)})").alias("b_i"))
+
+
+def unobserved_models(clicks: DataFrame, rankings: DataFrame, users: DataFrame, models: DataFrame,
+                      days: float, cfg: BanditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Models without an observation in the last ``days`` days of the log, or ever."""
+    events = FB.creditable(FB.distinct_events(clicks, "user_id", "item_id", "received_time"))
+    # the last click of a pair is told by its time here, not by its id
+    pairs = events.groupBy("user_id", "item_id").agg(
+        F.count("*").alias("clicks"), F.max("received_time").alias("last_event"))
+    positions = S.first_positions(S.explode_rankings(rankings))
+    entries = FB.examined_entries(rankings, FB.clicks_by_position(pairs, positions))
+    seen = LR.usable_observations(entries, users, models, cfg).groupBy("productCode").agg(
+        F.max("last_event").alias("received_time"), F.sum("examined").alias("observations"))
+    cold = F.expr(f"coalesce(A_I = {L.identity(cfg.d)} AND b_i = {L.zeros(cfg.d)}, false)")
+    return (models.join(seen, "productCode", "left")
+            .where(F.col("received_time").isNull() | (age_days(clicks) > days))
+            .select("productCode", F.col("received_time").alias("last_observed"),
+                    F.coalesce("observations", F.lit(0)).cast("bigint").alias("observations"), cold.alias("was_cold")))
+
+
 # ---------------------------------------------------------------- reports
 
 def daily_click_sums(events: DataFrame, positions: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from slateflow.functions.ordering import sequence_within_groups
 from slateflow.operators import catalog as C
 from slateflow.operators import evaluation as EV
 from slateflow.operators import feedback as FB
+from slateflow.operators import click_model
+from slateflow.operators import impressions as IM
 from slateflow.operators import ingest as IN
 from slateflow.operators import learning as LR
 from slateflow.operators import metrics as M
@@ -31,13 +33,16 @@ from slateflow.operators import validation as V
 from slateflow.plans import jobs
 from slateflow.session import new_state_dir
 from slateflow.sources import state
-from slateflow.sources.tables import Tables
+from slateflow.sources.tables import Tables, scan_categories, scan_impressions, table_path
 
 SLICE_START, SLICE_END = 1, 5          # the list segment of slate_slice
 TOP_K = 5                              # display slots of top_k_recommendations
 ALPHAS = (0.0, 0.5, 1.0, 2.0)          # exploration weights compared by alpha_sweep
 HOLDOUT_START = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)  # first test-week instant
 TOP_CLICKED = 20                       # rows of approx_top_clicked_products
+IGNORED_AFTER = 5                      # displays without a click, for replace_ignored_products
+RETIRED_AFTER_DAYS = 7                 # without an observation, for retire_cold_models
+HALF_LIFE_DAYS = 14                    # of an observation's weight in rebuild_models
 QUANTILES = (0.5, 0.9, 0.99)           # of approx_click_position_quantiles
 SCORE_PERCENTILES = (0.1, 0.25, 0.5, 0.75, 0.9)  # of product_ucb_percentiles
 FIRST_SLATE = 20                       # products in a customer's first slate
@@ -69,6 +74,24 @@ def _active_ranked(t: Tables) -> DataFrame:
                        active=S.active_users(t.clicks)).ranked
 
 
+def _complete_users(t: Tables) -> DataFrame:
+    return t.users.dropna(subset=list(CFG.user_features))
+
+
+def _scorable_catalog(t: Tables) -> DataFrame:
+    """Every product with complete features, prepared for scoring; cold where it has no model."""
+    return SC.prepare_models(jobs.seed_models(t.models, t.catalog, CFG), CFG).dropna(
+        subset=list(CFG.product_features))
+
+
+def _shown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return IM.valid_impressions(scan_impressions(spark, table_path(tables_dir, "impressions")))
+
+
+def _credited(t: Tables, shown: DataFrame) -> DataFrame:
+    return IM.credited_clicks(_events(t, "user_id", "item_id", "event_time"), shown)
+
+
 def _stored_learning(t: Tables) -> jobs.Learned:
     return jobs.learn(t.clicks, t.rankings, t.users, t.models, CFG)
 
@@ -232,19 +255,61 @@ def first_slates(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     Commits the rankings table with the new slates, and returns their entries.
     """
     t = _load(spark, tables_dir)
-    complete = " AND ".join(f"{c} IS NOT NULL" for c in CFG.user_features)
     served = t.rankings.where(F.size("product_rankings") > 0)
-    users = t.users.where(complete).join(served, "customerId", "left_anti")
-    models = SC.prepare_models(jobs.seed_models(t.models, t.catalog, CFG), CFG)
-    models = models.where(" AND ".join(f"{c} IS NOT NULL" for c in CFG.product_features))
+    users = _complete_users(t).join(served, "customerId", "left_anti").withColumns(
+        {"wanted": F.lit(FIRST_SLATE), "excluded": F.array().cast("array<string>")})
     folder = state_dir or new_state_dir(spark, "first_slates")
     new = state.publish(spark, f"{folder}/new", entries=C.best_products(
-        users, models, CFG, FIRST_SLATE))["entries"]
+        users, _scorable_catalog(t), CFG, f"{folder}/products"))["entries"]
     state.publish(spark, folder, user_product_rankings=S.upsert_rankings(
         t.rankings, S.pack_rankings(new, "position")))
     return new
 
 
+def replace_ignored_products(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """New products in place of those that a customer was shown again and again but never added.
+
+    The best products of the whole catalog that are neither in the slate nor ignored
+    take the places of the ignored ones, best product first. Commits the rankings
+    table with the changed slates, and returns the replaced entries.
+    """
+    t = _load(spark, tables_dir)
+    ignored = IM.ignored_products(_shown(spark, tables_dir), t.clicks, IGNORED_AFTER)
+    folder = state_dir or new_state_dir(spark, "replace_ignored")
+    ignored = state.publish(spark, f"{folder}/ignored", products=ignored)["products"]
+    places = S.explode_rankings(t.rankings).join(ignored, ["customerId", "productCode"]).groupBy("customerId").agg(
+        F.array_sort(F.collect_list(F.struct("position", "productCode"))).alias("places"))
+    never = ignored.groupBy("customerId").agg(F.collect_list("productCode").alias("ignored"))
+    users = (_complete_users(t).join(places, "customerId").join(never, "customerId").join(t.rankings, "customerId")
+             .withColumns({"wanted": F.size("places"),
+                           "excluded": F.array_union("ignored", F.map_values("product_rankings"))}))
+    best = C.best_products(users, _scorable_catalog(t), CFG, f"{folder}/products")
+    old = places.select("customerId", F.posexplode("places").alias("nth", "old"))
+    replaced = best.withColumn("nth", F.col("position") - 1).drop("position").join(old, ["customerId", "nth"]).select(
+        "customerId", "old.position", F.col("old.productCode").alias("old_product"),
+        F.col("productCode").alias("new_product"), "ucb_score")
+    replaced = state.publish(spark, f"{folder}/replaced", entries=replaced)["entries"]
+    changes = replaced.groupBy("customerId").agg(
+        F.map_from_entries(F.collect_list(F.struct("position", "new_product"))).alias("changes"))
+    state.publish(spark, folder, user_product_rankings=t.rankings.join(changes, "customerId", "left").select(
+        "customerId", F.when(F.col("changes").isNull(), F.col("product_rankings")).otherwise(F.transform_values(
+            "product_rankings", lambda position, product: F.coalesce(F.col("changes")[position], product)))
+        .alias("product_rankings")))
+    return replaced
+
+
+def slate_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike the kinds of product in each customer's re-ranked top slots are.
+
+    Two products are as alike as the share of leading category levels that they have in common.
+    """
+    top = _all_ranked(_load(spark, tables_dir)).where(F.col("new_position") <= TOP_K)
+    kinds = scan_categories(spark, table_path(tables_dir, "product_categories")).where(
+        "size(category_path) > 0 AND forall(category_path, level -> level IS NOT NULL)")
+    return EV.likeness_of_groups(top.select("customerId", "productCode").join(kinds, "productCode", "left"),
+                                 "customerId", "category_path")
+
+
 def learn_then_rerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn from every click on the stored slates, then re-rank the active customers.
 
@@ -391,6 +456,49 @@ def theta_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.withColumn("drift", F.expr(L.euclidean_distance("theta_before", "theta_after")))
 
 
+def learn_from_impressions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Fold every click's cascade into the models, on the display that the customer saw before it.
+
+    Unlike ``learn_from_clicks`` this needs no guess that customers saw the slate stored now.
+    """
+    t, shown = _load(spark, tables_dir), _shown(spark, tables_dir)
+    entries = IM.examined_impressions(shown, _credited(t, shown))
+    stats = LR.sufficient_stats(LR.usable_observations(entries, t.users, t.models, CFG), CFG)
+    return _publish(spark, "learn_from_impressions", state_dir,
+                    product_matrices=LR.apply_stats(t.models, stats, CFG))["product_matrices"]
+
+
+def rebuild_models(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every model anew from the click log, in which an observation loses half its weight in 14 days.
+
+    Stored matrices play no part, so models that broke recover. Commits the models.
+    """
+    t = _load(spark, tables_dir)
+    new = jobs.rebuild_models(t.clicks, t.rankings, t.users, t.models, HALF_LIFE_DAYS, CFG)
+    return _publish(spark, "rebuild_models", state_dir, product_matrices=new)["product_matrices"]
+
+
+def retire_cold_models(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Products whose models had no observation for a week.
+
+    Commits the models with these reset to cold ones, so that the products are explored again.
+    """
+    t = _load(spark, tables_dir)
+    folder = state_dir or new_state_dir(spark, "retire_models")
+    retired = state.publish(spark, f"{folder}/retired", products=jobs.unobserved_models(
+        t.clicks, t.rankings, t.users, t.models, RETIRED_AFTER_DAYS, CFG))["products"]
+    state.publish(spark, folder, product_matrices=t.models.join(retired, "productCode", "left_anti").unionByName(
+        jobs.cold_models(t.models.join(retired, "productCode", "left_semi"), CFG)))
+    return retired
+
+
+def fit_click_model(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each product's appeal and each position's chance of being looked at, told apart by their clicks."""
+    t, shown = _load(spark, tables_dir), _shown(spark, tables_dir)
+    return click_model.fit(click_model.counts_by_place(shown, _credited(t, shown)),
+                           state_dir or new_state_dir(spark, "click_model"))
+
+
 def init_models(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Seed a cold model for every catalog product lacking one and commit the table."""
     t = _load(spark, tables_dir)
@@ -426,6 +534,12 @@ def click_through_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.click_through_rate(_stored_learning(_load(spark, tables_dir)).observations)
 
 
+def impression_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per product really shown, in percent: overall, by day, by position and by product."""
+    t, shown = _load(spark, tables_dir), _shown(spark, tables_dir)
+    return IM.click_through_rates(shown, _credited(t, shown))
+
+
 def update_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products updated, interactions and positive rewards of a learning pass."""
     return M.update_statistics(_stored_learning(_load(spark, tables_dir)).observations)
@@ -668,7 +782,6 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_clicks(spark: SparkSession, tables_dir: str,
                          state_dir: str | None = None) -> DataFrame:
     """The clean table after streaming the whole add-to-cart log through ingest."""
-    from slateflow.sources.tables import table_path
     from slateflow.streaming import common, ingest
     t = _load(spark, tables_dir)
     folder = state_dir or new_state_dir(spark, "stream_ingest_clicks")
@@ -680,7 +793,6 @@ def stream_ingest_clicks(spark: SparkSession, tables_dir: str,
 def stream_learn_models(spark: SparkSession, tables_dir: str,
                         state_dir: str | None = None) -> DataFrame:
     """The product models after streaming every click through incremental learning."""
-    from slateflow.sources.tables import table_path
     from slateflow.streaming import common, learn
     t = _load(spark, tables_dir)
     folder = state_dir or new_state_dir(spark, "stream_learn_models")
@@ -692,7 +804,6 @@ def stream_learn_models(spark: SparkSession, tables_dir: str,
 def stream_daily_metrics(spark: SparkSession, tables_dir: str,
                          state_dir: str | None = None) -> DataFrame:
     """Daily click metrics maintained by a stream over the add-to-cart log."""
-    from slateflow.sources.tables import table_path
     from slateflow.streaming import common, metrics
     t = _load(spark, tables_dir)
     folder = state_dir or new_state_dir(spark, "stream_daily_metrics")
@@ -708,7 +819,6 @@ def stream_rounds(spark: SparkSession, tables_dir: str,
     Each micro-batch is a re-rank-then-learn round on the state the batch
     before committed; one row per round with its batch id.
     """
-    from slateflow.sources.tables import table_path
     from slateflow.streaming import common
     from slateflow.streaming import rounds as stream_rounds_job
     t = _load(spark, tables_dir)

@@ -43,6 +43,19 @@ PRODUCT_MATRICES = T.StructType([
     T.StructField("b_i", T.ArrayType(DECIMAL_CELL)),
 ])
 
+PRODUCT_CATEGORIES = T.StructType([
+    T.StructField("productCode", T.StringType()),
+    T.StructField("category_path", T.ArrayType(T.StringType())),
+])
+
+IMPRESSIONS = T.StructType([
+    T.StructField("impression_id", T.LongType()),
+    T.StructField("customerId", T.StringType()),
+    T.StructField("productCode", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("shown_time", T.TimestampType()),
+])
+
 # The model table as the jobs write it: cells are held as doubles, because a
 # diagonal of A grows with every observation and would overflow decimal(10,6).
 PRODUCT_MODELS = T.StructType([
@@ -59,4 +72,6 @@ TABLE_SCHEMAS = {
     "user_features": USER_FEATURES,
     "product_features": PRODUCT_FEATURES,
     "product_matrices": PRODUCT_MATRICES,
+    "product_categories": PRODUCT_CATEGORIES,
+    "impressions": IMPRESSIONS,
 }

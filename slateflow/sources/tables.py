@@ -67,6 +67,16 @@ def scan_clicks(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.ADD_TO_CART)
 
 
+def scan_categories(spark: SparkSession, path: str) -> DataFrame:
+    """Each product's place in the category tree, broadest level first."""
+    return read_table(spark, path, schemas.PRODUCT_CATEGORIES)
+
+
+def scan_impressions(spark: SparkSession, path: str) -> DataFrame:
+    """The raw log of products shown, re-deliveries included."""
+    return read_table(spark, path, schemas.IMPRESSIONS)
+
+
 @dataclass
 class Tables:
     """The five inputs of a run, as lazy DataFrames."""

@@ -151,7 +151,7 @@ def test_rerank_with_seeded_models(spark, tables, tmp_path):
     assert all(new[c][position] == p for c, _, p, position, _, _ in want)
 
 
-@pytest.mark.parametrize("block", [7, 100_000])
+@pytest.mark.parametrize("block", [7, 8192])
 def test_first_slates(spark, tables, tmp_path, monkeypatch, block):
     from slateflow.operators import catalog
     monkeypatch.setattr(catalog.best_products, "__defaults__", (block,))
