@@ -1,12 +1,12 @@
-"""Score texts with a bigram model kept in compact, memory-mapped tries.
+"""Score texts with a trigram model kept in compact, memory-mapped tries.
 
 The corpus is cut into blocks of documents whose tokens are stored once. From
-then on only distinct words and word pairs travel: a block asks the shards that
+then on only distinct words, pairs and triples travel: a block asks the shards that
 count them, and each shard answers with one small number per question. So no
 task holds the whole model, and text is never shuffled.
 
-A shard's trie has a level of contexts and a level of successors. Both are
-Elias-Fano sequences, joined by monotone pointers, and every successor has a
+A context is a word or a pair of words, known by its hash. A shard's trie has a
+level of contexts and a level of successors. Both are Elias-Fano sequences, joined by monotone pointers, and every successor has a
 smoothed probability in one byte.
 """
 
@@ -35,11 +35,11 @@ BLOCK_BYTES = 8 << 20
 SHARD_ENTRIES = 1 << 20
 #: Added to every unigram count, for words that training has not seen.
 ADDED = 0.1
-#: Taken off every bigram count and given to the unigram model.
+#: Taken off every count of a pair or triple and given to the model with one word less.
 DISCOUNT = 0.75
 #: A context with more than this share of all tokens is spread over all shards.
 HOT_SHARE = 1e-4
-#: Steps of log10 probability in one byte; 0 stands for an unknown bigram.
+#: Steps of log10 probability in one byte; 0 stands for an unknown successor.
 BYTE_STEP = 1 / 24
 
 END = 0  # the hash of the token that ends a text and precedes the next
@@ -136,16 +136,61 @@ def count_words(asked: DataFrame, hot_from: float) -> DataFrame:
         "lm-words")
 
 
-class Pairs:
-    """Distinct (context, word) pairs of a block, in the order in which shards get them."""
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One well-mixed hash for every two word hashes."""
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return np.maximum(mixed ^ mixed >> np.uint64(32), 1)
+
+
+def words_before(block: dict[str, np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, int]:
+    """The token before each token, and which token ends a text."""
+    end = int(np.searchsorted(block["words"], np.uint64(END)))
+    return np.concatenate(([end], tokens[:-1])).astype(np.int64), end
+
+
+def count_hot_pairs(blocks: DataFrame, hot: dict[int, int], hot_from: float) -> dict[int, int]:
+    """Training counts of word pairs that are hot contexts themselves; both their words are hot."""
+    words = np.sort(np.fromiter(hot, np.uint64, len(hot)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (p for batch in batches for p in batch["path"].to_pylist()):
+            block = map_arrays(path)
+            tokens = read_tokens(block)
+            before, end = words_before(block, tokens)
+            place = np.where(np.isin(block["words"], words), np.searchsorted(words, block["words"]), -1)
+            place_before, place[end] = place[before], -1  # nothing follows the end of a text
+            here = place[tokens]
+            used = (place_before >= 0) & (here >= 0) & np.repeat(block["held_out"] == 0, block["lengths"])
+            pairs, n = np.unique(place_before[used] * len(words) + here[used], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
+
+    found = blocks.select("path").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    rows = found.where(F.col("n") > hot_from).collect()
+    pairs = np.array([r.pair for r in rows], np.int64)
+    hashes = pair_hashes(words[pairs // len(words)], words[pairs % len(words)]) if rows else pairs
+    return dict(zip(hashes.tolist(), (r.n for r in rows), strict=True))
+
+
+class Successors:
+    """Distinct (context, word) entries of a block, in the order in which shards get them.
+
+    Every token follows the word before it, and all but the first of a text also
+    follow the pair of words before them.
+    """
 
     def __init__(self, block: dict[str, np.ndarray], hot: np.ndarray, n_shards: int):
         self.tokens = read_tokens(block)
-        words, self.n_words = block["words"], len(block["words"])
-        end = np.searchsorted(words, np.uint64(END))
-        self.before = np.concatenate(([end], self.tokens[:-1])).astype(np.int64)
-        pairs, self.place = np.unique(self.before * self.n_words + self.tokens, return_inverse=True)
-        context, word = words[pairs // self.n_words], words[pairs % self.n_words]
+        words, n_words = block["words"], len(block["words"])
+        before, end = words_before(block, self.tokens)
+        pairs, self.pair = np.unique(before * n_words + self.tokens, return_inverse=True)
+        self.later = np.flatnonzero(before != end)
+        triples, self.triple = np.unique(
+            self.pair[self.later - 1] * n_words + self.tokens[self.later], return_inverse=True)
+        self.triple += len(pairs)
+        first, second = words[pairs // n_words], words[pairs % n_words]
+        context = np.concatenate((first, pair_hashes(first, second)[triples // n_words]))
+        word = np.concatenate((second, words[triples % n_words]))
         shard = ranges_of(np.where(np.isin(context, hot), word, context), n_shards)
         self.order = np.argsort(shard, kind="stable")
         self.context, self.word = context[self.order], (word >> np.uint64(32)).astype(np.uint32)[self.order]
@@ -153,7 +198,18 @@ class Pairs:
 
     def train_counts(self, block: dict[str, np.ndarray]) -> np.ndarray:
         training = np.repeat(block["held_out"] == 0, block["lengths"])
-        return np.bincount(self.place[training], minlength=len(self.order))[self.order].astype(np.uint32)
+        seen = np.concatenate((self.pair[training], self.triple[training[self.later]]))
+        return np.bincount(seen, minlength=len(self.order))[self.order].astype(np.uint32)
+
+    def probabilities(self, seen: np.ndarray, weight: np.ndarray, of_token: np.ndarray) -> np.ndarray:
+        """Each token's probability, from the answers for all entries and its probability alone."""
+        entries = np.empty((2, len(self.order)))
+        entries[:, self.order] = seen, weight
+        seen, weight = entries[:, self.pair]
+        found = seen + weight * of_token
+        seen, weight = entries[:, self.triple]
+        found[self.later] = seen + weight * found[self.later]
+        return found
 
 
 def runs_of(contexts: np.ndarray) -> np.ndarray:
@@ -161,20 +217,20 @@ def runs_of(contexts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1]))) if len(contexts) else np.empty(0, np.int64)
 
 
-def ask_for_pairs(blocks: DataFrame, hot: np.ndarray, n_shards: int) -> DataFrame:
+def ask_for_successors(blocks: DataFrame, hot: np.ndarray, n_shards: int) -> DataFrame:
     """For every block and shard: contexts, successors per context, successors, counts."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
             block = map_arrays(path)
-            pairs = Pairs(block, hot, n_shards)
-            train = pairs.train_counts(block)
-            for shard, (a, b) in enumerate(zip(pairs.edges, pairs.edges[1:], strict=False)):
+            entries = Successors(block, hot, n_shards)
+            train = entries.train_counts(block)
+            for shard, (a, b) in enumerate(zip(entries.edges, entries.edges[1:], strict=False)):
                 if a < b:
-                    first = runs_of(pairs.context[a:b])
+                    first = runs_of(entries.context[a:b])
                     yield pa.RecordBatch.from_pydict({
-                        "shard": [shard], "path": [path], "contexts": [pairs.context[a:b][first].tobytes()],
+                        "shard": [shard], "path": [path], "contexts": [entries.context[a:b][first].tobytes()],
                         "sizes": [np.diff(first, append=b - a).astype(np.uint32).tobytes()],
-                        "words": [pairs.word[a:b].tobytes()], "train": [train[a:b].tobytes()]})
+                        "words": [entries.word[a:b].tobytes()], "train": [train[a:b].tobytes()]})
 
     return blocks.select("path").mapInArrow(
         ask, "shard bigint, path string, contexts binary, sizes binary, words binary, train binary")
@@ -216,7 +272,7 @@ def search_trie(trie: dict[str, np.ndarray], contexts: np.ndarray, sizes: np.nda
     return code, backoff
 
 
-def answer_pairs(asked: DataFrame, hot: dict[int, int], folder: str) -> DataFrame:
+def answer_successors(asked: DataFrame, hot: dict[int, int], folder: str) -> DataFrame:
     """Build each shard's trie, store it, and answer every block from it.
 
     Hot contexts have successors in many shards; ``kept`` returns the part of
@@ -250,7 +306,7 @@ def answer_pairs(asked: DataFrame, hot: dict[int, int], folder: str) -> DataFram
 
     return stored(asked.groupBy("shard").applyInPandas(
         answer, "shard bigint, path string, code binary, backoff binary, kept array<struct<word:bigint,part:double>>"),
-        "lm-pairs")
+        "lm-successors")
 
 
 def score_blocks(counted: DataFrame, answered: DataFrame, hot_backoff: dict[int, float], n_shards: int,
@@ -262,24 +318,23 @@ def score_blocks(counted: DataFrame, answered: DataFrame, hot_backoff: dict[int,
         rows = rows.sort_values("shard")
         block = map_arrays(rows["path"].iloc[0])
         counts = joined(rows["counts"].dropna(), "<i8")[0]
-        pairs = Pairs(block, hot, n_shards)
+        entries = Successors(block, hot, n_shards)
         code, backoff = joined(rows["code"].dropna(), "u1")[0], joined(rows["backoff"].dropna(), "<f2")[0]
         base = (counts + ADDED) / (n_train + ADDED * (n_known + 1))
-        first = np.concatenate([a + runs_of(pairs.context[a:b]) for a, b in zip(pairs.edges, pairs.edges[1:], strict=False)])
+        first = np.concatenate([a + runs_of(entries.context[a:b])
+                                for a, b in zip(entries.edges, entries.edges[1:], strict=False)])
         weight = np.repeat(10 ** backoff.astype(np.float64), np.diff(first, append=len(code)))
-        is_hot = np.isin(pairs.context, hot)
-        weight[is_hot] = [hot_backoff[c] for c in pairs.context[is_hot].tolist()]
-        of_pair = np.empty((2, len(code)))
-        of_pair[:, pairs.order] = np.where(code > 0, 10 ** (-BYTE_STEP * (code.astype(float) - 1)), 0), weight
-        seen, weight = of_pair[:, pairs.place]
+        is_hot = np.isin(entries.context, hot)
+        weight[is_hot] = [hot_backoff[c] for c in entries.context[is_hot].tolist()]
+        seen = np.where(code > 0, 10 ** (-BYTE_STEP * (code.astype(float) - 1)), 0)
         start = np.cumsum(block["lengths"]) - block["lengths"]
-        of_token = base[pairs.tokens]
+        of_token = base[entries.tokens]
         add = lambda values: np.add.reduceat(values, start)
         return pd.DataFrame({
             "doc_id": pd.array(block["doc_id"], "Int64").copy(), "held_out": block["held_out"] == 1,
-            "n_tokens": block["lengths"], "n_known": add((counts > 0)[pairs.tokens].astype(np.int64)),
+            "n_tokens": block["lengths"], "n_known": add((counts > 0)[entries.tokens].astype(np.int64)),
             "train_tokens": n_train, "base_score": add(np.log10(of_token)),
-            "score": add(np.log10(seen + weight * of_token)),
+            "score": add(np.log10(entries.probabilities(seen, weight, of_token))),
         }).assign(doc_id=lambda d: d["doc_id"].mask(block["no_id"]))
 
     nothing = F.lit(None).cast("binary")
@@ -291,7 +346,7 @@ def score_blocks(counted: DataFrame, answered: DataFrame, hot_backoff: dict[int,
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 10) -> DataFrame:
-    """Log10 probability of every text under a bigram model of the training texts.
+    """Log10 probability of every text under a trigram model of the training texts.
 
     Texts whose CRC-32 of the id is a multiple of ``folds`` are held out of
     training. Tokens are lower-case words between ASCII white space and the end
@@ -311,9 +366,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     counted = count_words(ask_for_words(spread, 1 + n_words // SHARD_ENTRIES), HOT_SHARE * n_train)
     n_known = counted.agg(F.sum("known")).first()[0] or 0
     hot = {r.word % 2 ** 64: r.n for r in counted.select(F.explode("hot").alias("h")).select("h.*").collect()}
-    n_shards = 1 + 4 * n_words // SHARD_ENTRIES
-    asked = ask_for_pairs(spread, np.fromiter(hot, np.uint64, len(hot)), n_shards)
-    answered = answer_pairs(asked, hot, folder)
+    hot |= count_hot_pairs(spread, hot, HOT_SHARE * n_train)
+    n_shards = 1 + 9 * n_words // SHARD_ENTRIES
+    asked = ask_for_successors(spread, np.fromiter(hot, np.uint64, len(hot)), n_shards)
+    answered = answer_successors(asked, hot, folder)
     kept = answered.select(F.explode("kept").alias("k")).groupBy("k.word").agg(F.sum("k.part").alias("part")).collect()
     backoff = dict.fromkeys(hot, 1.0) | {r.word % 2 ** 64: 1 - r.part for r in kept}
     return score_blocks(counted, answered, backoff, n_shards, n_train, n_known)

@@ -15,20 +15,27 @@ def brute_force(docs):
     lower = {i: i + 32 for i in range(65, 91)}
     tokens = {d: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(lower)), 0] for d, t in docs}
     held = {d: zlib.crc32(str(d).encode()) % 10 == 0 for d in tokens}
-    ones, pairs = Counter(), Counter()
+    ones, counts = Counter(), Counter()
+    contexts = lambda words: [((0, *words)[i:i + 1], (0, *words)[i - 1:i + 1] if i else ()) for i in range(len(words))]
     for d, words in tokens.items():
         if not held[d]:
             ones.update(words)
-            pairs.update(zip([0, *words], words, strict=False))
-    seen = {(v, w): (n - DISCOUNT) / ones[v] for (v, w), n in pairs.items()}
+            counts.update((c, w) for w, both in zip(words, contexts(words), strict=True) for c in both if c)
+    uses = Counter()
+    for (c, _), n in counts.items():
+        uses[c] += n
+    seen = {(c, w): (n - DISCOUNT) / uses[c] for (c, w), n in counts.items()}
     taken = Counter()
-    for (v, _), p in seen.items():
-        taken[v] += p
+    for (c, _), p in seen.items():
+        taken[c] += p
     total = sum(ones.values())
     out = {}
     for d, words in tokens.items():
         base = [(ones[w] + ADDED) / (total + ADDED * (len(ones) + 1)) for w in words]
-        score = [seen.get((v, w), 0) + (1 - taken[v]) * p for v, w, p in zip([0, *words], words, base, strict=False)]
+        score = base
+        for order in (0, 1):
+            score = [seen.get((c[order], w), 0) + (1 - taken[c[order]]) * p
+                     for w, c, p in zip(words, contexts(words), score, strict=True)]
         out[d] = (held[d], len(words), sum(w in ones for w in words), total,
                   sum(map(math.log10, base)), sum(map(math.log10, score)))
     return out
