@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from slateflow.llm.elias_fano import EliasFano
 from slateflow.llm.files import create, map_arrays, write_arrays
-from slateflow.llm.shards import joined, ranges_of
+from slateflow.llm.shards import joined, packed, ranges_of, unpacked
 from slateflow.llm.storage import stored
 from slateflow.llm.token_planes import from_planes, slices, to_planes
 from slateflow.session import new_state_dir
@@ -42,6 +42,9 @@ HOT_SHARE = 1e-4
 #: Steps of log10 probability in one byte; 0 stands for an unknown successor.
 BYTE_STEP = 1 / 24
 
+#: Contexts are known by these bits of their hash.
+CONTEXT_BITS = np.uint64(2 ** 64 - 2 ** 16)
+
 END = 0  # the hash of the token that ends a text and precedes the next
 
 
@@ -140,7 +143,7 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One well-mixed hash for every two word hashes."""
     mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return np.maximum(mixed ^ mixed >> np.uint64(32), 1)
+    return (mixed ^ mixed >> np.uint64(32)) & CONTEXT_BITS
 
 
 def words_before(block: dict[str, np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, int]:
@@ -158,7 +161,8 @@ def count_hot_pairs(blocks: DataFrame, hot: dict[int, int], hot_from: float) ->
             block = map_arrays(path)
             tokens = read_tokens(block)
             before, end = words_before(block, tokens)
-            place = np.where(np.isin(block["words"], words), np.searchsorted(words, block["words"]), -1)
+            contexts = block["words"] & CONTEXT_BITS
+            place = np.where(np.isin(contexts, words), np.searchsorted(words, contexts), -1)
             place_before, place[end] = place[before], -1  # nothing follows the end of a text
             here = place[tokens]
             used = (place_before >= 0) & (here >= 0) & np.repeat(block["held_out"] == 0, block["lengths"])
@@ -181,7 +185,7 @@ class Successors:
 
     def __init__(self, block: dict[str, np.ndarray], hot: np.ndarray, n_shards: int):
         self.tokens = read_tokens(block)
-        words, n_words = block["words"], len(block["words"])
+        words, n_words = block["words"] & CONTEXT_BITS, len(block["words"])
         before, end = words_before(block, self.tokens)
         pairs, self.pair = np.unique(before * n_words + self.tokens, return_inverse=True)
         self.later = np.flatnonzero(before != end)
@@ -192,7 +196,7 @@ class Successors:
         context = np.concatenate((first, pair_hashes(first, second)[triples // n_words]))
         word = np.concatenate((second, words[triples % n_words]))
         shard = ranges_of(np.where(np.isin(context, hot), word, context), n_shards)
-        self.order = np.argsort(shard, kind="stable")
+        self.order = np.lexsort((context, shard))
         self.context, self.word = context[self.order], (word >> np.uint64(32)).astype(np.uint32)[self.order]
         self.edges = np.searchsorted(shard[self.order], np.arange(n_shards + 1))
 
@@ -227,10 +231,11 @@ def ask_for_successors(blocks: DataFrame, hot: np.ndarray, n_shards: int) -> Dat
             for shard, (a, b) in enumerate(zip(entries.edges, entries.edges[1:], strict=False)):
                 if a < b:
                     first = runs_of(entries.context[a:b])
+                    gaps = np.diff(entries.context[a:b][first], prepend=np.uint64(0))
                     yield pa.RecordBatch.from_pydict({
-                        "shard": [shard], "path": [path], "contexts": [entries.context[a:b][first].tobytes()],
-                        "sizes": [np.diff(first, append=b - a).astype(np.uint32).tobytes()],
-                        "words": [entries.word[a:b].tobytes()], "train": [train[a:b].tobytes()]})
+                        "shard": [shard], "path": [path], "contexts": [packed(gaps)],
+                        "sizes": [packed(np.diff(first, append=b - a).astype(np.uint32))],
+                        "words": [entries.word[a:b].tobytes()], "train": [packed(train[a:b])]})
 
     return blocks.select("path").mapInArrow(
         ask, "shard bigint, path string, contexts binary, sizes binary, words binary, train binary")
@@ -279,12 +284,14 @@ def answer_successors(asked: DataFrame, hot: dict[int, int], folder: str) -> Dat
     their probability that this shard's successors take.
     """
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        contexts, context_edges = joined(rows["contexts"], "<u8")
-        sizes, words = joined(rows["sizes"], "<u4")[0].astype(np.int64), joined(rows["words"], "<u4")[0]
+        gaps, context_edges = unpacked(rows["contexts"], "<u8")
+        contexts = np.concatenate([np.cumsum(gaps[a:b], dtype=np.uint64)
+                                   for a, b in zip(context_edges, context_edges[1:], strict=False)])
+        sizes, words = unpacked(rows["sizes"], "<u4")[0].astype(np.int64), joined(rows["words"], "<u4")[0]
         edges = np.concatenate(([0], np.cumsum(sizes)))[context_edges]
         distinct, place = np.unique(contexts, return_inverse=True)
         keys, pair = np.unique(np.repeat(place, sizes).astype(np.uint64) << np.uint64(32) | words, return_inverse=True)
-        seen = np.bincount(pair, joined(rows["train"], "<u4")[0], len(keys))
+        seen = np.bincount(pair, unpacked(rows["train"], "<u4")[0], len(keys))
         of_key = (keys >> np.uint64(32)).astype(np.int64)
         total = np.bincount(of_key, seen, len(distinct))
         is_hot = np.isin(distinct, np.fromiter(hot, np.uint64, len(hot)))
@@ -300,8 +307,8 @@ def answer_successors(asked: DataFrame, hot: dict[int, int], folder: str) -> Dat
         rest = [None] * (len(rows) - 1)
         return pd.DataFrame({
             "shard": rows["shard"], "path": rows["path"],
-            "code": [code[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)],
-            "backoff": [backoff[a:b].tobytes() for a, b in zip(context_edges, context_edges[1:], strict=False)],
+            "code": [packed(code[a:b]) for a, b in zip(edges, edges[1:], strict=False)],
+            "backoff": [packed(backoff[a:b]) for a, b in zip(context_edges, context_edges[1:], strict=False)],
             "kept": [[{"word": int(w), "part": p} for w, p in zip(distinct[is_hot].view(np.int64), taken[is_hot], strict=True)], *rest]})
 
     return stored(asked.groupBy("shard").applyInPandas(
@@ -319,7 +326,7 @@ def score_blocks(counted: DataFrame, answered: DataFrame, hot_backoff: dict[int,
         block = map_arrays(rows["path"].iloc[0])
         counts = joined(rows["counts"].dropna(), "<i8")[0]
         entries = Successors(block, hot, n_shards)
-        code, backoff = joined(rows["code"].dropna(), "u1")[0], joined(rows["backoff"].dropna(), "<f2")[0]
+        code, backoff = unpacked(rows["code"].dropna(), "u1")[0], unpacked(rows["backoff"].dropna(), "<f2")[0]
         base = (counts + ADDED) / (n_train + ADDED * (n_known + 1))
         first = np.concatenate([a + runs_of(entries.context[a:b])
                                 for a, b in zip(entries.edges, entries.edges[1:], strict=False)])
@@ -354,7 +361,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A null or empty text has only its end. Rows with a null id are trained on and
     scored. Repeated rows count once each. Words are compared by 64-bit hashes,
-    successors of one context by 32 bits. With no training texts all tokens are
+    contexts by 48 bits and successors of one context by 32. With no training texts all tokens are
     equally unknown. An empty table gives an empty result; other columns are ignored.
     """
     folder = new_state_dir(docs.sparkSession, "lm")
@@ -365,7 +372,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spread = blocks.repartition(max(1, n_blocks))
     counted = count_words(ask_for_words(spread, 1 + n_words // SHARD_ENTRIES), HOT_SHARE * n_train)
     n_known = counted.agg(F.sum("known")).first()[0] or 0
-    hot = {r.word % 2 ** 64: r.n for r in counted.select(F.explode("hot").alias("h")).select("h.*").collect()}
+    hot = {r.word % 2 ** 64 & int(CONTEXT_BITS): r.n for r in counted.select(F.explode("hot").alias("h")).select("h.*").collect()}
     hot |= count_hot_pairs(spread, hot, HOT_SHARE * n_train)
     n_shards = 1 + 9 * n_words // SHARD_ENTRIES
     asked = ask_for_successors(spread, np.fromiter(hot, np.uint64, len(hot)), n_shards)
