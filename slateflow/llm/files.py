@@ -18,6 +18,12 @@ def create(folder: str, name: str, suffix: str):
     return path, store.open_output_stream(local)
 
 
+def remove(path: str) -> None:
+    """Delete a file that the calling task created and no longer needs."""
+    store, local = fs.FileSystem.from_uri(path)
+    store.delete_file(local)
+
+
 def open_for_reading(path: str):
     """A file that can be read at any offset."""
     store, local = fs.FileSystem.from_uri(path)
