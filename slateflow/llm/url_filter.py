@@ -18,14 +18,19 @@ from pyspark.sql.functions import arrow_udf
 
 #: A symbol is predicted from up to this many symbols before it.
 ORDER = 3
-#: Symbols: 0 start and end, 1-26 letters, 27 digits, then "/", ".", "-" and the rest.
-SYMBOL_BITS = 5
-SYMBOLS = np.full(256, 31, np.int64)
+#: Characters that URLs may hold; 0 is the start and the end, the last two codes are other ASCII and the rest.
+CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789/.-_~?=&%:#+@,;!$'()*[]|"
+SYMBOL_BITS = 6
+SYMBOLS = np.full(256, 63, np.int64)
+SYMBOLS[:128] = 62
 SYMBOLS[0] = 0
-SYMBOLS[ord("a"):ord("z") + 1] = SYMBOLS[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-SYMBOLS[ord("0"):ord("9") + 1] = 27
-SYMBOLS[[ord("/"), ord("."), ord("-")]] = 28, 29, 30
-CELLS = 1 << SYMBOL_BITS * (ORDER + 1)
+SYMBOLS[list(CHARACTERS.encode())] = np.arange(1, len(CHARACTERS) + 1)
+SYMBOLS[ord("A"):ord("Z") + 1] = np.arange(1, 27)
+#: Contexts shorter than ``ORDER`` have their own cells, one for each next symbol.
+SHORT_CELLS = 1 << SYMBOL_BITS * ORDER
+#: The longest contexts share this many places by their hash, which bounds the model.
+PLACE_BITS = 14
+CELLS = SHORT_CELLS + (1 << PLACE_BITS + SYMBOL_BITS)
 
 #: One labelled URL in this many calibrates the threshold instead of training.
 CALIBRATION_SHARE = 5
@@ -54,7 +59,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Cell of every symbol with its context, and the number of symbols per URL.
+    """Every symbol behind the ``ORDER`` symbols before it, and the number of symbols per URL.
 
     The end of a URL counts as a symbol, so no URL is empty.
     """
@@ -70,6 +75,12 @@ def contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return cells[inside], sizes
 
 
+def cells_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cells of the symbols after their shorter and after their longest context."""
+    place = (grams >> SYMBOL_BITS) * 0x9E3779B1 % (1 << 32) >> 32 - PLACE_BITS
+    return grams % SHORT_CELLS, place << SYMBOL_BITS | grams % (1 << SYMBOL_BITS)
+
+
 def count_cells(urls: DataFrame) -> np.ndarray:
     """Counts of all cells for ``urls(url, accepted)``, one row per class.
 
@@ -79,9 +90,12 @@ def count_cells(urls: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * CELLS, np.int64)
         for batch in batches:
-            cells, sizes = contexts(batch["url"])
+            grams, sizes = contexts(batch["url"])
+            short, long = cells_of(grams)
             accepted = batch["accepted"].to_numpy(zero_copy_only=False).astype(np.int64)
-            np.add.at(total, cells + CELLS * np.repeat(accepted, sizes), 1)
+            start = CELLS * np.repeat(accepted, sizes)
+            np.add.at(total, start + short, 1)
+            np.add.at(total, start + SHORT_CELLS + long, 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"cell": seen, "n": total[seen]})
 
@@ -92,29 +106,42 @@ def count_cells(urls: DataFrame) -> np.ndarray:
     return counts.reshape(2, CELLS)
 
 
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Natural log of each symbol's probability after its context.
+def smoothed(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A model: probabilities after the shorter contexts, then what the longest add and keep of them.
 
     Witten-Bell smoothing: a context gives way to the next shorter one by as
     much as it has shown new symbols. The shortest falls back to equal chances.
     """
     size = 1 << SYMBOL_BITS
     model = np.full(size, 1 / size)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, size ** order, size).sum(axis=0)
+
+    def parts(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kinds = np.maximum((seen > 0).sum(axis=1, keepdims=True), 1)
-        shorter = np.tile(model.reshape(-1, size), (size if order else 1, 1))
-        model = (seen + kinds * shorter) / (seen.sum(axis=1, keepdims=True) + kinds)
-    return np.log(model).ravel()
+        uses = seen.sum(axis=1, keepdims=True) + kinds
+        return seen / uses, kinds / uses
+
+    for order in range(ORDER):
+        seen, rest = parts(counts[:SHORT_CELLS].reshape(-1, size ** order, size).sum(axis=0))
+        model = seen + rest * np.tile(model.reshape(-1, size), (size if order else 1, 1))
+    seen, rest = parts(counts[SHORT_CELLS:].reshape(-1, size))
+    return tuple(part.astype(np.float32).ravel() for part in (model, seen, rest))
+
+
+def log_probabilities(grams: np.ndarray, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Natural log of each symbol's probability after its context."""
+    short, long = cells_of(grams)
+    shorter, seen, rest = model
+    return np.log(seen[long] + rest[long >> SYMBOL_BITS] * shorter[short])
 
 
-def likelihood_difference(url: Column, table: np.ndarray) -> Column:
-    """Mean of ``table`` over the URL's symbols: positive if acceptance is likelier."""
+def likelihood_difference(url: Column, accepted: tuple, rejected: tuple) -> Column:
+    """Mean difference of both models over the URL's symbols: positive if acceptance is likelier."""
     @arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for urls in batches:
-            cells, sizes = contexts(urls)
-            total = np.add.reduceat(table[cells].astype(np.float64), np.cumsum(sizes) - sizes) if len(sizes) else sizes
+            grams, sizes = contexts(urls)
+            gain = (log_probabilities(grams, accepted) - log_probabilities(grams, rejected)).astype(np.float64)
+            total = np.add.reduceat(gain, np.cumsum(sizes) - sizes) if len(sizes) else sizes
             yield pa.array(total / sizes, pa.float64())
 
     return score(url)
@@ -157,12 +184,11 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
     labelled = urls.where("decided IS NOT NULL").select("url", (F.col("decided") == "allow").alias("accepted"))
     unseen = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_SHARE)) == 0
     counts = count_cells(labelled.where(~unseen))
-    table, threshold = np.zeros(CELLS, np.float32), 0.0
+    score, threshold = F.lit(0.0), 0.0
     if counts.any(axis=1).all():
-        table = (log_probabilities(counts[1]) - log_probabilities(counts[0])).astype(np.float32)
-        threshold = calibrate(labelled.where(unseen).select(
-            likelihood_difference(F.col("url"), table).alias("score"), "accepted"))
+        score = likelihood_difference(F.col("url"), smoothed(counts[1]), smoothed(counts[0]))
+        threshold = calibrate(labelled.where(unseen).select(score.alias("score"), "accepted"))
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return (urls.withColumn("score", likelihood_difference(F.col("url"), table))
+    return (urls.withColumn("score", score)
             .select("page_id", "host", "path", "rule", "score",
                     F.coalesce("decided", judged).alias("verdict")))
