@@ -91,6 +91,15 @@ def apply_stats(models: DataFrame, stats: DataFrame, cfg: BanditConfig,
                     F.expr(L.round_vector(b_new, dec)).alias("b_i"))
 
 
+def changed_models(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``productCode`` of every model that differs, is new or is gone; nulls equal nulls."""
+    def whole(models: DataFrame, name: str) -> DataFrame:
+        return models.select("productCode", F.struct([c for c in before.columns if c != "productCode"]).alias(name))
+
+    both = whole(before, "_before").join(whole(after, "_after"), "productCode", "full_outer")
+    return both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select("productCode")
+
+
 def last_observation_models(models: DataFrame, observations: DataFrame,
                             cfg: BanditConfig) -> DataFrame:
     """Each product keeps only the update of its latest observation.

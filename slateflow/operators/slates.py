@@ -29,6 +29,12 @@ def restrict_to_active(df: DataFrame, active: DataFrame) -> DataFrame:
     return df.join(active, "customerId", "left_semi")
 
 
+def slates_holding(rankings: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct ``customerId`` of the slates that hold any of ``products(productCode)``."""
+    held = explode_rankings(rankings).join(products, "productCode", "left_semi")
+    return held.select("customerId").distinct()
+
+
 def slate_slice(candidates: DataFrame, start: int, end: int) -> DataFrame:
     """Entries whose stored position lies in ``[start, end]``."""
     return candidates.where(F.col("position").between(start, end))

@@ -54,6 +54,18 @@ def rerank(rankings: DataFrame, users: DataFrame, models: DataFrame,
                     rankings=S.upsert_rankings(rankings, updates))
 
 
+def rerank_changed(ranked: DataFrame, users: DataFrame, before: DataFrame, after: DataFrame,
+                   cfg: BanditConfig = DEFAULT_CONFIG) -> Reranked:
+    """Re-rank only slates with a product whose model changed.
+
+    ``ranked`` must be in the order that the models ``before`` give with the same
+    ``users``. Then the result equals a re-ranking of all slates with the models
+    ``after``: equal scores keep their stored order, so other slates would not move.
+    """
+    affected = S.slates_holding(ranked, LR.changed_models(before, after))
+    return rerank(ranked, users, after, cfg, active=affected)
+
+
 @dataclass
 class Learned:
     events: DataFrame        # distinct events

@@ -217,6 +217,26 @@ def rerank_all_users(spark: SparkSession, tables_dir: str,
     return _publish(spark, "rerank_all", state_dir, user_product_rankings=new)["user_product_rankings"]
 
 
+def rerank_changed_slates(spark: SparkSession, tables_dir: str,
+                          state_dir: str | None = None) -> DataFrame:
+    """Rank every slate, learn from the clicks, and re-rank only slates whose models changed.
+
+    Returns every customer's slate and whether it was ``rescored``. Commits the
+    models and the new rankings table.
+    """
+    t = _load(spark, tables_dir)
+    folder = state_dir or new_state_dir(spark, "rerank_changed")
+    first = state.publish(spark, f"{folder}/before", product_matrices=_stored_learning(t).models,
+                          user_product_rankings=jobs.rerank(t.rankings, t.users, t.models, CFG).rankings)
+    ranked, models = first["user_product_rankings"], first["product_matrices"]
+    updates = state.publish(spark, f"{folder}/rescored", slates=jobs.rerank_changed(
+        ranked, t.users, t.models, models, CFG).updates)["slates"]
+    new = state.publish(spark, folder, product_matrices=models,
+                        user_product_rankings=S.upsert_rankings(ranked, updates))["user_product_rankings"]
+    rescored = updates.select("customerId", F.lit(True).alias("rescored"))
+    return new.join(rescored, "customerId", "left").withColumn("rescored", F.coalesce("rescored", F.lit(False)))
+
+
 def rerank_with_seeded_models(spark: SparkSession, tables_dir: str,
                               state_dir: str | None = None) -> DataFrame:
     """Re-rank every slate after giving products without a model a cold one.

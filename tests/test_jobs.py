@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from slateflow.config import DEFAULT_CONFIG as CFG
 from slateflow.operators import scoring as SC
@@ -54,6 +55,32 @@ def test_jobs_commit_their_tables(spark, tables, tmp_path):
         assert_same_rows(written, returned, tol=0.0)
 
 
+def test_reranking_changed_slates_equals_reranking_all(spark, tables, tmp_path):
+    t = Tables.load(spark, tables)
+    stored = {r.productCode for r in t.models.collect()}
+    for n, changed in enumerate([set(), {min(stored)}, stored]):
+        after = t.models.withColumn("b_i", F.when(F.col("productCode").isin(list(changed)), F.expr(
+            "transform(b_i, (v, i) -> v + 3 * (i + 1))")).otherwise(F.col("b_i")))
+        before = state.publish(spark, str(tmp_path / str(n)),
+                               rankings=jobs.rerank(t.rankings, t.users, t.models, CFG).rankings)["rankings"]
+        found = jobs.rerank_changed(before, t.users, t.models, after, CFG)
+        expected, _ = spark_rows(jobs.rerank(before, t.users, after, CFG).rankings)
+        assert_same_rows(spark_rows(found.rankings)[0], expected, tol=0.0)
+        holding = {r.customerId for r in before.collect() if changed & set((r.product_rankings or {}).values())}
+        rescored = {r.customerId for r in found.updates.collect()}
+        assert rescored <= holding and (rescored or n != 2)
+
+
+def test_changed_slates_are_committed(spark, tables, tmp_path):
+    returned = Q.rerank_changed_slates(spark, tables, str(tmp_path))
+    t = Tables.load(spark, tables)
+    models = state.read_table(spark, f"{tmp_path}/product_matrices")
+    ranked = state.read_table(spark, f"{tmp_path}/before/user_product_rankings")
+    expected, _ = spark_rows(jobs.rerank(ranked, t.users, models, CFG).rankings)
+    assert_same_rows(spark_rows(returned.drop("rescored"))[0], expected, tol=0.0)
+    assert_same_rows(spark_rows(state.read_table(spark, f"{tmp_path}/user_product_rankings"))[0], expected, tol=0.0)
+
+
 def test_ingest_writes_clean_and_quarantined_events(spark, tables, tmp_path):
     from slateflow.operators.ingest import read_classified
     clean = Q.ingest_clicks(spark, tables, str(tmp_path))
