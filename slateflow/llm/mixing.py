@@ -112,7 +112,7 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, id_col: str = "
 
     # where each pass over a source reaches each of its blocks
     turns = F.explode(F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("tokens")).cast("int") - 1)).alias("pass")
-    passes = (buckets.join(sizes.withColumn("quota", mix.quota(F.col("tokens"))), "source")
+    passes = (buckets.join(sizes.withColumn("quota", F.round(mix.quota(F.col("tokens")))), "source")
               .select("*", turns))
     order = Window.partitionBy("source", "pass").orderBy(F.xxhash64("bucket", "pass"), "bucket")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

@@ -81,10 +81,14 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document, learned from four fifths of the labels."""
+    """Quality of every document, learned from four fifths of the labels.
+
+    A document without an id is not held out.
+    """
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     model = train(docs, labels.where(~held_out(F.col("doc_id"))))
-    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+    fold = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
+    scored = docs.select("doc_id", fold.alias("held_out"),
                          quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

@@ -1,9 +1,11 @@
+import zlib
 from itertools import product
 
 import numpy as np
 import pytest
 
 from slateflow.llm.line_quality import THRESHOLD, fit, held_out, marginals, quality_score, train
+from slateflow.llm.queries import rate_quality
 
 
 def test_marginals_match_all_labelings():
@@ -49,3 +51,12 @@ def test_without_both_labels_there_is_no_model(rows, odd_docs):
 @pytest.mark.parametrize("text", ["x\n" * 3000, "\n\n\n"])
 def test_many_and_empty_lines(text):
     assert np.isfinite(fit([text, "$$$", "plain words."], np.array([1, 0, 1])).scores([text, None, ""])).all()
+
+
+def test_query_rates_every_document(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
+    found = rate_quality(spark, f"{data_root}/odd").collect()
+    assert sorted(str(r.doc_id) for r in found) == sorted(str(r.doc_id) for r in docs.select("doc_id").collect())
+    for r in found:
+        assert r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 5 == 0)
+        assert 0 <= r.score <= 1 and r.predicted == (r.score >= 0.3)

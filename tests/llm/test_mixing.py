@@ -66,3 +66,11 @@ def test_odd_rows_and_empty_table(odd_docs):
     assert sorted(r.doc.doc_id for r in found) == list(range(odd_docs.count()))
     assert mix_sources(odd_docs).select("doc.*").columns == odd_docs.columns
     assert mix_sources(odd_docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [1000, 1003, 1237])
+def test_one_source_is_used_once(rows, n):
+    docs = rows("doc_id bigint, source string, text string", *[
+        {"doc_id": i, "source": "a", "text": "one two three"[:3 + 4 * (i % 2)]} for i in range(n)])
+    used = [r.doc.doc_id for r in mix_sources(docs).collect()]
+    assert sorted(used) == list(range(n))
