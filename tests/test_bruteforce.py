@@ -7,6 +7,8 @@ small and odd fixture folders.
 from __future__ import annotations
 
 import datetime as dt
+import random
+import time
 from decimal import Decimal
 
 import numpy as np
@@ -14,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from slateflow.operators import evaluation as EV
 from slateflow.plans import queries as Q
 from tests import bruteforce as B
 from tests.compare import assert_same_rows, spark_rows
@@ -212,3 +215,15 @@ def test_run_rounds_daily_and_rerun(spark, tmp_path):
     assert_same_rows(got, want, tol=1e-9)
     again, _ = spark_rows(rounds.run_rounds_daily(spark, folder, t, DEFAULT_CONFIG))
     assert_same_rows(again, got, tol=0.0)
+
+
+def test_changes_of_a_long_slate_take_seconds(spark):
+    new = random.Random(5).sample(range(1, 2001), 2000)
+    ranked = spark.createDataFrame([("C1", 3 * i, p) for i, p in enumerate(new)],
+                                   "customerId string, position int, new_position int")
+    started = time.monotonic()
+    row, = EV.slate_change_stats(ranked).collect()
+    assert time.monotonic() - started < 20
+    inverted = sum(a > b for i, a in enumerate(new) for b in new[i + 1:])
+    assert row.entries == 2000 and row.moved == sum(p != i for i, p in enumerate(new, 1))
+    assert row.kendall_tau == pytest.approx(1 - 2 * inverted / (2000 * 1999 / 2))
