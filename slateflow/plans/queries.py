@@ -166,7 +166,7 @@ def model_inverse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected reward, exploration bonus and UCB of every slate entry."""
     t = _load(spark, tables_dir)
-    s = SC.scored_candidates(S.explode_rankings(t.rankings), t.users, t.models, CFG)
+    s = SC.scored_candidates(t.rankings, t.users, t.models, CFG)
     return s.select("customerId", "position", "productCode", "raw_score", "uncertainty",
                     "ucb_score", "model_ok")
 
@@ -261,7 +261,7 @@ def rerank_with_seeded_models(spark: SparkSession, tables_dir: str,
 def product_ucb_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: how its upper-confidence scores spread over all slates, to tune alpha."""
     t = _load(spark, tables_dir)
-    scored = SC.scored_candidates(S.explode_rankings(t.rankings), t.users, t.models, CFG)
+    scored = SC.scored_candidates(t.rankings, t.users, t.models, CFG)
     at = F.percentile_approx("ucb_score", list(SCORE_PERCENTILES), 1000)
     g = scored.where(F.col("productCode").isNotNull()).groupBy("productCode").agg(
         F.count("*").alias("entries"), F.count("ucb_score").alias("scored"), at.alias("at"))

@@ -238,3 +238,23 @@ def test_repaired_slates_have_no_defects(spark, tables, tmp_path):
     again = C.repaired_slates(written, C.checked_entries(written, t.catalog))
     assert_same_rows(spark_rows(again.drop("removed"))[0], spark_rows(written)[0])
     assert again.where("removed > 0").count() == 0
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("query", [Q.candidate_scores, Q.rank_by_ucb, Q.top_k_recommendations, Q.alpha_sweep,
+                                   Q.product_ucb_percentiles, Q.rank_improvement])
+def test_models_do_not_travel_with_entries(spark, tmp_path, no_broadcasts, capsys, query):
+    """An entry is scored where it meets its model: no shuffle holds both a model and a customer."""
+    query(spark, build_tables(tmp_path)).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffled = [step for step in steps if ") Exchange" in step]
+    assert any("theta" in step for step in shuffled)
+    assert not [step for step in shuffled if "theta" in step and "customerId" in step]
