@@ -258,3 +258,9 @@ def test_models_do_not_travel_with_entries(spark, tmp_path, no_broadcasts, capsy
     shuffled = [step for step in steps if ") Exchange" in step]
     assert any("theta" in step for step in shuffled)
     assert not [step for step in shuffled if "theta" in step and "customerId" in step]
+
+
+def test_moves_read_the_slates_once(spark, tmp_path, capsys):
+    Q.improved_products(spark, build_tables(tmp_path)).explain("formatted")
+    scans = [step for step in capsys.readouterr().out.split("\n\n") if "Location:" in step]
+    assert sum("user_product_rankings" in step for step in scans) == 1
