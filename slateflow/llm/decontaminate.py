@@ -83,7 +83,8 @@ def find_hits(text: str | None, earlier: dict | None, automaton, letters: dict[b
     """Words of ``text`` inside an occurrence of any window, with those that were found ``earlier``."""
     tokens = words(text)
     found = earlier or {"n_words": len(tokens), "n_hit": 0, "items": [], "hits": [], "spans": []}
-    occurrences = list(automaton.iter("".join(map(letters.get, tokens, repeat("\0"))))) if tokens else []
+    searchable = tokens and len(automaton)  # an automaton without windows cannot search
+    occurrences = list(automaton.iter("".join(map(letters.get, tokens, repeat("\0"))))) if searchable else []
     if not occurrences:
         return found
     change = np.zeros(len(tokens) + 1, np.int64)
