@@ -458,9 +458,11 @@ def observation_model_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     obs = SC.attach_context(rows, t.users, models, CFG).where(
         F.col("complete") & F.coalesce(F.col("updatable"), F.lit(False)))
     dec = CFG.model_decimals
+    # The lambdas of b_new keep this projection out of whole-stage code, so Spark splits the
+    # long A_new into methods that the JVM compiles. As one method it runs over four times slower.
     return obs.select(
         "event_id", "position", "productCode",
-        F.expr(L.round_matrix(L.add_matrices("A_I", L.outer("features")), dec)).alias("A_new"),
+        F.expr(L.add_outer_rounded("A_I", "features", CFG.d, dec)).alias("A_new"),
         F.expr(L.round_vector(L.add_vectors(
             "b_i", L.scale("features", "CAST(reward AS DOUBLE)")), dec)).alias("b_new"))
 
