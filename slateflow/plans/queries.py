@@ -89,7 +89,7 @@ def _shown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _credited(t: Tables, shown: DataFrame) -> DataFrame:
-    return IM.credited_clicks(_events(t, "user_id", "item_id", "event_time"), shown)
+    return IM.credited_clicks(t.clicks, shown)
 
 
 def _stored_learning(t: Tables) -> jobs.Learned:
@@ -483,7 +483,8 @@ def learn_from_impressions(spark: SparkSession, tables_dir: str, state_dir: str
 
     Unlike ``learn_from_clicks`` this needs no guess that customers saw the slate stored now.
     """
-    t, shown = _load(spark, tables_dir), _shown(spark, tables_dir)
+    t = _load(spark, tables_dir)
+    shown = IM.complete_impressions(scan_impressions(spark, table_path(tables_dir, "impressions")))
     entries = IM.examined_impressions(shown, _credited(t, shown))
     stats = LR.sufficient_stats(LR.usable_observations(entries, t.users, t.models, CFG), CFG)
     return _publish(spark, "learn_from_impressions", state_dir,

@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from slateflow.operators import impressions as IM
 from slateflow.plans import queries as Q
 from slateflow.sources import state
+from slateflow.sources.tables import Tables, scan_impressions
 from tests import bruteforce as B
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_bruteforce import build_tables
@@ -211,3 +213,20 @@ def test_replace_ignored_products(spark, tables, tmp_path):
     stored = {r.customerId: r.product_rankings
               for r in state.read_table(spark, f"{tmp_path}/user_product_rankings").collect()}
     assert stored == w.slates
+
+
+def test_crediting_clicks_shuffles_both_logs_once(spark, tmp_path):
+    folder = add_displays(build_tables(tmp_path))
+    t = Tables.load(spark, folder)
+    shown = IM.complete_impressions(scan_impressions(spark, f"{folder}/impressions.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        credited = IM.credited_clicks(t.clicks, shown)
+        assert credited.count() == credited.select("event_id").distinct().count() > 0
+        credited.collect()
+        final = credited._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert final.count("FileScan parquet") == 2
+    assert "ReusedExchange" in final
